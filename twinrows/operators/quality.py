@@ -328,16 +328,39 @@ def contingency_pairs(numeric: Sequence[str], categorical: Sequence[str]) -> lis
     return [(a, b) for a, b in unordered_pairs(list(numeric) + list(categorical)) if a in cats or b in cats]
 
 
-def cell_counts(df: DataFrame, pairs: Sequence[tuple[str, str]], member) -> DataFrame:
-    """(_g, pair, a, b, n): joint cell counts of every pair, NULL as a cell of its own.
+def cell_counts(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], members: dict) -> DataFrame:
+    """(_g, pair, a, b, n): joint cell counts of every contingency pair, NULL as a cell.
 
-    Each row contributes one cell per pair; the partial aggregation after the
-    expansion runs in the same stage, so only distinct cells are shuffled.
+    The binned numeric columns are unpivoted with the categorical columns kept
+    beside them and counted once per (column, categories, bin); every pair's
+    cells are then sums over that small table. Each row is expanded once per
+    numeric column, not once per pair, and only distinct cells are shuffled.
     """
-    cells = F.array(
-        *[F.struct(F.lit(k).alias("pair"), member(a).cast("string").alias("a"), member(b).cast("string").alias("b")) for k, (a, b) in enumerate(pairs)]
+    cats = [f"k{t}" for t in range(len(categorical))]
+    binned = df.select(
+        F.col(G),
+        *[members[c].cast("string").alias(f"b{i}") for i, c in enumerate(numeric)],
+        *[members[c].cast("string").alias(f"k{t}") for t, c in enumerate(categorical)],
     )
-    return df.select(F.col(G), F.inline(cells)).groupBy(G, "pair", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    if numeric:
+        long = binned.unpivot([G] + cats, [f"b{i}" for i in range(len(numeric))], "num", "bin")
+        joint = long.groupBy(G, "num", *cats, "bin").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        joint = binned.groupBy(G, *cats).agg(F.count(F.lit(1)).alias("n")).withColumn("num", F.lit(None).cast("string")).withColumn("bin", F.lit(None).cast("string"))
+    # Pair k of contingency_pairs: (numeric i, categorical t) is i * T + t;
+    # categorical pairs (s, t), s < t, follow in order after all of those.
+    n_num, n_cat = len(numeric), len(categorical)
+    num_i = F.substring(F.col("num"), 2, 10).cast("int")
+    cells = [F.struct((num_i * F.lit(n_cat) + F.lit(t)).alias("pair"), F.col("bin").alias("a"), F.col(f"k{t}").alias("b")) for t in range(n_cat)]
+    cat_pairs = [(s_, t) for s_ in range(n_cat) for t in range(s_ + 1, n_cat)]
+    first = (num_i == 0) if numeric else F.lit(True)
+    for r, (s_, t) in enumerate(cat_pairs):
+        cells.append(F.when(first, F.struct(F.lit(n_num * n_cat + r).alias("pair"), F.col(f"k{s_}").alias("a"), F.col(f"k{t}").alias("b"))))
+    if not numeric:
+        cells = cells[n_cat:]
+    exploded = joint.select(G, "n", F.explode(F.array(*cells)).alias("c")).filter(F.col("c").isNotNull())
+    out = exploded.select(G, F.col("c.pair").alias("pair"), F.col("c.a").alias("a"), F.col("c.b").alias("b"), "n")
+    return out.groupBy(G, "pair", "a", "b").agg(F.sum("n").alias("n"))
 
 
 def contingency_scores(
@@ -356,11 +379,8 @@ def contingency_scores(
 
     members = {c: (col(c) if c in cats else bin_expr(c, *ranges[c])) for c in numeric + categorical}
 
-    def member(c: str):
-        return members[c]
-
     def shares(df: DataFrame, tag: str) -> DataFrame:
-        counts = cell_counts(df, pairs, member)
+        counts = cell_counts(df, numeric, categorical, members)
         total = F.sum("n").over(Window.partitionBy(G, "pair"))
         return counts.select(G, "pair", "a", "b", (F.col("n") / total).alias("p_" + tag))
 
@@ -537,41 +557,23 @@ def approx_ks_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMNS)
     probs = [i / quantiles for i in range(quantiles + 1)]
 
     def sketch(df: DataFrame, tag: str) -> DataFrame:
-        return _numeric_long(df, columns).groupBy(G, "column_name").agg(F.percentile_approx("value", probs, accuracy).alias("q_" + tag))
-
-    r = p.spread(sketch(p.real, "r"))
-    s = sketch(p.synth, "s")
-    both = p.grid(column_name=columns).join(r, [G, "column_name"], "left").join(s, [G, "column_name"], "left")
-    # Explode both sketches into points with their probability, then read each
-    # side's CDF estimate at every point: the largest probability whose
-    # quantile is <= the point.
-    prob_arr = literal_array(probs)
-    pts = both.select(
+        return _numeric_long(df, columns).groupBy(G, "column_name").agg(F.percentile_approx("value", literal_array(probs), accuracy).alias("q_" + tag))
+
+    def points(sk: DataFrame, tag: str) -> DataFrame:
+        pts = sk.select(G, "column_name", F.posexplode("q_" + tag).alias("k", "v"))
+        return pts.select(G, "column_name", "v", F.lit(tag).alias("side"), (F.col("k") / F.lit(float(quantiles))).alias("pr"))
+
+    pts = points(p.spread(sketch(p.real, "r")), "r").unionByName(points(sketch(p.synth, "s"), "s"))
+    # Each side's CDF estimate at every point: the largest probability whose
+    # quantile is <= the point (RANGE frame, so ties count together).
+    upto = Window.partitionBy(G, "column_name").orderBy("v").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(G, "column_name")
+    evals = pts.select(
         G,
         "column_name",
-        F.explode(
-            F.concat(
-                F.coalesce(F.arrays_zip(F.col("q_r").alias("v"), prob_arr.alias("pr")), F.array()),
-                F.coalesce(F.arrays_zip(F.col("q_s").alias("v"), prob_arr.alias("pr")), F.array()),
-            )
-        ).alias("pt"),
-    ).select(G, "column_name", F.col("pt.v").alias("v"))
-    pts = pts.distinct()
-    evals = (
-        pts.join(both, [G, "column_name"])
-        .select(
-            G,
-            "column_name",
-            F.when(F.col("q_r").isNotNull() & F.col("q_s").isNotNull(), F.lit(1)).alias("ok"),
-            F.coalesce(
-                F.array_max(F.transform(F.arrays_zip(F.col("q_r").alias("q"), prob_arr.alias("pr")), lambda z: F.when(z["q"] <= F.col("v"), z["pr"]).otherwise(F.lit(0.0)))),
-                F.lit(0.0),
-            ).alias("fr"),
-            F.coalesce(
-                F.array_max(F.transform(F.arrays_zip(F.col("q_s").alias("q"), prob_arr.alias("pr")), lambda z: F.when(z["q"] <= F.col("v"), z["pr"]).otherwise(F.lit(0.0)))),
-                F.lit(0.0),
-            ).alias("fs"),
-        )
+        F.coalesce(F.max(F.when(F.col("side") == "r", F.col("pr"))).over(upto), F.lit(0.0)).alias("fr"),
+        F.coalesce(F.max(F.when(F.col("side") == "s", F.col("pr"))).over(upto), F.lit(0.0)).alias("fs"),
+        (F.max(F.when(F.col("side") == "r", 1)).over(whole) * F.max(F.when(F.col("side") == "s", 1)).over(whole)).alias("ok"),
     )
     dist = evals.groupBy(G, "column_name").agg(F.max(F.abs(F.col("fr") - F.col("fs"))).alias("d"), F.max("ok").alias("ok"))
     score = F.when(F.col("ok") == 1, F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - F.col("d"))))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinrows.functions.columns import literal_array
+
 # Tables at most this many rows are broadcast when their size bound is known.
 BROADCAST_ROW_LIMIT = 2_000_000
 # Upper bound on value buckets per partition key in running_sums.
@@ -86,7 +88,7 @@ def running_sums(
             *[F.sum(c).over(whole).alias(c + "_total") for c in sum_cols],
         )
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = df.groupBy(*part).agg(F.percentile_approx(order_col, probs, 10 * n_buckets).alias("_edges"))
+    edges = df.groupBy(*part).agg(F.percentile_approx(order_col, literal_array(probs), 10 * n_buckets).alias("_edges"))
     # One row of edges per key; the key count is data-dependent, so the join
     # is left to AQE rather than forced to broadcast.
     bucketed = df.join(edges, part, "left")
