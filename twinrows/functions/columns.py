@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,3 +108,18 @@ def literal_array(values: Sequence) -> Column:
 def literal_map(mapping: dict) -> Column:
     """A map column of literals built by one SQL expression."""
     return F.expr("map(" + ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in mapping.items()) + ")")
+
+
+def literal_table(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple], types: dict | None = None) -> DataFrame:
+    """A small table of literal rows, parsed in the JVM from one SQL expression."""
+    types = types or {}
+
+    def field(n: str, v) -> str:
+        lit = sql_literal(v)
+        return (f"CAST({lit} AS {types[n]})" if n in types else lit) + f" AS `{n}`"
+
+    if not rows:
+        schema = ", ".join(f"`{n}` {types.get(n, 'string')}" for n in names)
+        return spark.createDataFrame([], schema)
+    body = ", ".join("struct(" + ", ".join(field(n, v) for n, v in zip(names, r)) + ")" for r in rows)
+    return spark.range(1).selectExpr(f"inline(array({body}))")

@@ -31,8 +31,8 @@ from twinrows.functions.columns import (
     grade,
     literal_array,
     literal_map,
+    literal_table,
     nan_to_null,
-    sql_literal,
     unordered_pairs,
 )
 from twinrows.plans.layout import broadcast_bounded, running_sums
@@ -87,21 +87,6 @@ class Pairing:
         return T.IntegerType() if self.by == LABEL else T.LongType()
 
 
-def literal_table(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple], types: dict | None = None) -> DataFrame:
-    """A small table of literal rows, parsed in the JVM from one SQL expression."""
-    types = types or {}
-
-    def field(n: str, v) -> str:
-        lit = sql_literal(v)
-        return (f"CAST({lit} AS {types[n]})" if n in types else lit) + f" AS `{n}`"
-
-    if not rows:
-        schema = ", ".join(f"`{n}` {types.get(n, 'string')}" for n in names)
-        return spark.createDataFrame([], schema)
-    body = ", ".join("struct(" + ", ".join(field(n, v) for n, v in zip(names, r)) + ")" for r in rows)
-    return spark.range(1).selectExpr(f"inline(array({body}))")
-
-
 def pair_sides(real: DataFrame, synth: DataFrame, by: str | None = None, match: bool = False) -> Pairing:
     """Tag both sides with a group id.
 

@@ -30,22 +30,25 @@ def broadcast_bounded(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_
 
 
 def bucket_of(value: Column, edges: Column, n_edges: int) -> Column:
-    """Index of the bucket holding ``value``: the number of ``edges`` that are <= value.
+    """Index of the bucket holding ``value``: the number of sorted ``edges`` that are <= value.
 
-    ``edges`` is a sorted array column; the search is a fixed number of
-    halving steps, so it stays a plain code-generated expression.
+    A binary search of ceil(log2(n_edges + 1)) halving steps, folded with
+    ``aggregate`` so the expression stays small.
     """
     if n_edges <= 0:
         return F.lit(0)
+    steps = []
     step = 1
     while step * 2 <= n_edges:
         step *= 2
-    pos = F.lit(0)
     while step >= 1:
-        probe = F.try_element_at(edges, (pos + F.lit(step)).cast("int"))
-        pos = F.when(F.coalesce(probe <= value, F.lit(False)), pos + F.lit(step)).otherwise(pos)
+        steps.append(step)
         step //= 2
-    return pos
+    return F.aggregate(
+        literal_array(steps),
+        F.lit(0),
+        lambda pos, st: F.when(F.coalesce(F.try_element_at(edges, (pos + st).cast("int")) <= value, F.lit(False)), pos + st).otherwise(pos),
+    )
 
 
 def plan_size_bytes(df: DataFrame) -> int:
@@ -59,7 +62,7 @@ def plan_size_bytes(df: DataFrame) -> int:
 def running_sums(
     df: DataFrame,
     part_cols: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     sum_cols: Sequence[str],
     bytes_per_bucket: int = 256 << 20,
     suffix: str = "_cum",
@@ -74,13 +77,15 @@ def running_sums(
     small table and the window runs within each bucket only, so no task has to
     sort a whole key.
     """
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    order_col = order[0]
     part = list(part_cols)
     if not part:
-        out = running_sums(df.withColumn("_whole", F.lit(0)), ["_whole"], order_col, sum_cols, bytes_per_bucket, suffix)
+        out = running_sums(df.withColumn("_whole", F.lit(0)), ["_whole"], order, sum_cols, bytes_per_bucket, suffix)
         return out.drop("_whole")
     n_buckets = min(MAX_BUCKETS, max(1, -(-plan_size_bytes(df) // bytes_per_bucket)))
     if n_buckets == 1:
-        w = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = Window.partitionBy(*part)
         return df.select(
             "*",
@@ -103,7 +108,7 @@ def running_sums(
         *[F.sum("_t_" + c).over(whole).alias(c + "_total") for c in sum_cols],
     )
     joined = bucketed.join(offsets, part + ["_bucket"], "left")
-    w = Window.partitionBy(*part, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.sum(c).over(w) + F.col("_o_" + c)).alias(c + suffix) for c in sum_cols],

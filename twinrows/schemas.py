@@ -110,3 +110,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "column_overrides": COLUMN_OVERRIDES,
     "sample_requests": SAMPLE_REQUESTS,
 }
+
+
+def with_field(schema: T.StructType, name: str, type_name: str) -> T.StructType:
+    """A copy of ``schema`` with one more nullable field (StructType.add would change it in place)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, T.DataType.fromDDL(type_name), True)])
