@@ -304,7 +304,8 @@ def bin_expr(c: str, lo: float | None, hi: float | None, bins: int = CONTINGENCY
     if hi == lo:
         return F.when(v.isNotNull(), F.lit(0))
     w = (hi - lo) / bins
-    return F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(w)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    # greatest/least skip NULLs, so a missing value is kept NULL explicitly.
+    return F.when(v.isNotNull(), F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(w)), F.lit(0)), F.lit(bins - 1))).cast("int")
 
 
 def contingency_pairs(numeric: Sequence[str], categorical: Sequence[str]) -> list[tuple[str, str]]:
