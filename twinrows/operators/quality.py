@@ -141,7 +141,7 @@ def ks_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMNS)) -> Da
         .agg(F.sum("n_r").alias("n_r"), F.sum("n_s").alias("n_s"))
     )
     cum = running_sums(points, [G, "column_name"], "value", ["n_r", "n_s"])
-    gap = F.abs(F.col("n_r_cum") / F.col("n_r_total") - F.col("n_s_cum") / F.col("n_s_total"))
+    gap = F.abs(F.try_divide(F.col("n_r_cum"), F.col("n_r_total")) - F.try_divide(F.col("n_s_cum"), F.col("n_s_total")))
     dist = cum.groupBy(G, "column_name").agg(F.max(gap).alias("d"), F.max("n_r_total").alias("tot_r"), F.max("n_s_total").alias("tot_s"))
     score = F.when((F.col("tot_r") > 0) & (F.col("tot_s") > 0), F.lit(1.0) - F.col("d"))
     grid = p.grid(column_name=columns)
@@ -248,12 +248,12 @@ def gram_partials(df: DataFrame, columns: Sequence[str], shift: Sequence[float])
 def correlations_from_sums(sums: DataFrame) -> DataFrame:
     """Pearson r from summed Gram rows; NULL with fewer than two rows or a constant member."""
     n = F.col("n")
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.try_divide(F.col("sa") * F.col("sa"), n)
+    vb = F.col("sbb") - F.try_divide(F.col("sb") * F.col("sb"), n)
+    cov = F.col("sab") - F.try_divide(F.col("sa") * F.col("sb"), n)
     tiny_a = va <= F.lit(1e-12) * F.greatest(F.col("saa"), F.lit(1e-300))
     tiny_b = vb <= F.lit(1e-12) * F.greatest(F.col("sbb"), F.lit(1e-300))
-    r = F.when((n >= 2) & ~tiny_a & ~tiny_b, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
+    r = F.when((n >= 2) & ~tiny_a & ~tiny_b, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(cov, F.sqrt(va * vb)))))
     return sums.select(G, "i", "j", r.alias("r"))
 
 

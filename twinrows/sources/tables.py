@@ -45,22 +45,23 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
 
 # CSV options that round-trip every value: strings keep leading and trailing
 # spaces, empty strings stay distinct from NULL, and quotes are escaped.
-_CSV_OPTIONS = {
+_CSV_COMMON = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "quoteAll": "false",
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "multiLine": "true",
+    "nullValue": "\\N",
 }
+# NULL is written as \N (the usual dump marker) so that an empty string, written
+# quoted as "", reads back as an empty string rather than as NULL.
+_CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""', "quoteAll": "false"}
+_CSV_READ = {**_CSV_COMMON, "emptyValue": "", "multiLine": "true"}
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder (no index column), replacing any old content."""
     writer = df.write.mode("overwrite")
-    for key, value in _CSV_OPTIONS.items():
+    for key, value in _CSV_WRITE.items():
         writer = writer.option(key, value)
     writer.csv(path)
 
@@ -68,7 +69,7 @@ def write_csv_table(df: DataFrame, path: str) -> None:
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder written by :func:`write_csv_table` with declared types."""
     reader = spark.read.schema(schema)
-    for key, value in _CSV_OPTIONS.items():
+    for key, value in _CSV_READ.items():
         reader = reader.option(key, value)
     return reader.option("mode", "FAILFAST").csv(path)
 
