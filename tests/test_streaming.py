@@ -1,7 +1,6 @@
 """Streaming jobs end equal to the batch results, also across a stop and restart."""
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from twinrows.plans import jobs
@@ -12,7 +11,13 @@ from tests.frames import _close
 
 
 def _feed(df, folder, first, last, parts=4):
-    tagged = df.withColumn("_p", F.ntile(parts).over(Window.orderBy("loaded_at", "txn_id")))
+    """Write arrival files first..last, rows cut by loaded_at at approximate quantiles."""
+    keyed = df.withColumn("_k", F.unix_micros(F.col("loaded_at").cast("timestamp")).cast("double"))
+    bounds = keyed.approxQuantile("_k", [i / parts for i in range(1, parts)], 0.001)
+    part = F.lit(1)
+    for b in bounds:
+        part = part + F.when(F.col("_k") > F.lit(b), 1).otherwise(0)
+    tagged = keyed.withColumn("_p", part).drop("_k")
     for p in range(first, last + 1):
         tagged.filter(F.col("_p") == p).drop("_p").coalesce(1).write.mode("overwrite").parquet(f"{folder}/arrival-{p:03d}")
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,14 +95,36 @@ def _kde_grid(stats: DataFrame, points: int) -> DataFrame:
 
 
 def _kde_from_weighted(points_df: DataFrame, grid: DataFrame, points: int) -> DataFrame:
-    """Sum Gaussian kernels of weighted points (side, column_name, value, weight) on the grid."""
-    joined = points_df.join(grid, ["side", "column_name"])
-    expanded = joined.select(
-        "side", "column_name", "weight", "value", "h", "n", "glo", "span", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    ).withColumn("x", F.col("glo") + F.col("point") * F.col("span") / F.lit(float(points - 1)))
-    term = F.col("weight") * F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("h"), 2) / 2.0)
-    sums = expanded.groupBy("side", "column_name", "point").agg(F.sum(term).alias("s"), F.first("x").alias("x"), F.first("h").alias("h"), F.first("n").alias("n"))
-    return sums.select("side", "column_name", F.col("point").cast("int").alias("point"), "x", (F.col("s") / (F.col("n") * F.col("h") * F.lit(_SQRT_2PI))).alias("density"))
+    """Sum Gaussian kernels of weighted points (side, column_name, value, weight) on each grid.
+
+    Every partition adds its points' kernels into one vector per (side,
+    column) with numpy, in Arrow batches; only those partial vectors (one row
+    per grid point) are shuffled and summed.
+    """
+    joined = points_df.join(grid, ["side", "column_name"]).select("side", "column_name", "value", "weight", "h", "glo", "span")
+
+    def partial_sums(batches):
+        acc: dict = {}
+        steps = np.arange(points, dtype="float64") / float(points - 1)
+        for pdf in batches:
+            for (side, name), part in pdf.groupby(["side", "column_name"], sort=False):
+                h = float(part["h"].iloc[0])
+                xs = float(part["glo"].iloc[0]) + steps * float(part["span"].iloc[0])
+                v = part["value"].to_numpy(dtype="float64")
+                w = part["weight"].to_numpy(dtype="float64")
+                total = acc.get((side, name))
+                for start in range(0, len(v), 4096):
+                    z = (xs[None, :] - v[start : start + 4096, None]) / h
+                    chunk = (w[start : start + 4096, None] * np.exp(-0.5 * z * z)).sum(axis=0)
+                    total = chunk if total is None else total + chunk
+                acc[(side, name)] = total
+        for (side, name), total in acc.items():
+            yield pd.DataFrame({"side": side, "column_name": name, "point": np.arange(points, dtype="int32"), "s": total})
+
+    sums = joined.mapInPandas(partial_sums, "side string, column_name string, point int, s double").groupBy("side", "column_name", "point").agg(F.sum("s").alias("s"))
+    out = sums.join(grid, ["side", "column_name"])
+    x = F.col("glo") + F.col("point") * F.col("span") / F.lit(float(points - 1))
+    return out.select("side", "column_name", "point", x.alias("x"), (F.col("s") / (F.col("n") * F.col("h") * F.lit(_SQRT_2PI))).alias("density"))
 
 
 def kernel_density(real: DataFrame, synth: DataFrame, columns: Sequence[str] = tuple(NUMERIC_COLUMNS), points: int = GRID_POINTS) -> DataFrame:

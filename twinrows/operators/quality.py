@@ -59,6 +59,25 @@ class Pairing:
     groups: list
     by: str | None
     spread_real: bool
+    # Precomputed synthetic-side statistics by kind ("num", "cat", "gram",
+    # "joint", "rows"), for example accumulated by a streaming query.
+    synth_stats: dict | None = None
+    # Real-side column means (the Gram shift) and ranges (the contingency
+    # bins) per column list; computed once from the real rows when not given.
+    known_moments: dict | None = None
+
+    def synth_stat(self, kind: str, build):
+        if self.synth_stats is not None and kind in self.synth_stats:
+            return self.synth_stats[kind]
+        return build(self.synth)
+
+    def moments(self, columns: Sequence[str]) -> tuple[list, dict]:
+        key = tuple(columns)
+        if self.known_moments is None:
+            self.known_moments = {}
+        if key not in self.known_moments:
+            self.known_moments[key] = real_moments(self.real, columns)
+        return self.known_moments[key]
 
     @property
     def spark(self) -> SparkSession:
@@ -120,6 +139,31 @@ def _categorical_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.unpivot([G], list(columns), "column_name", "value").filter(F.col("value").isNotNull())
 
 
+def numeric_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(_g, column_name, value, n): rows per distinct non-missing value of each numeric column."""
+    return _numeric_long(df, columns).groupBy(G, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def categorical_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(_g, column_name, value, n): rows per non-NULL category (as text) of each categorical column."""
+    return _categorical_long(df, columns).groupBy(G, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def row_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy(G).agg(F.count(F.lit(1)).alias("n"))
+
+
+def real_moments(real: DataFrame, columns: Sequence[str]) -> tuple[list, dict]:
+    """Means (0 when undefined) and (min, max) of the real numeric columns in one pass."""
+    aggs = []
+    for i, c in enumerate(columns):
+        v = nan_to_null(col(c).cast("double"))
+        aggs += [F.avg(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    row = real.agg(*aggs).collect()[0]
+    means = [float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(len(columns))]
+    return means, {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
+
+
 def _empty_scores(p: Pairing, metric: str) -> DataFrame:
     return p.spark.createDataFrame([], f"{G} long, column_name string, metric string, score double")
 
@@ -128,21 +172,39 @@ def _empty_scores(p: Pairing, metric: str) -> DataFrame:
 
 
 def ks_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMNS)) -> DataFrame:
-    """(_g, column_name, metric, score): 1 - KS distance per numeric column and group."""
+    """(_g, column_name, metric, score): 1 - KS distance per numeric column and group.
+
+    Between two consecutive synthetic values the synthetic CDF is flat while
+    the real one only rises, so the largest gap is found at synthetic values:
+    |F_r(v) - F_s(v)| and |F_r(v-) - F_s(previous)| at every synthetic value
+    v. The real CDF is therefore only needed at synthetic values: one ordered
+    pass over the real and all groups' synthetic points per column gives it,
+    so real points are never repeated per group.
+    """
     columns = [c for c in columns if c in p.real.columns and c in p.synth.columns]
     if not columns or not p.groups:
         return _empty_scores(p, "ks_complement")
-    real_counts = p.spread(_numeric_long(p.real, columns).groupBy(G, "column_name", "value").agg(F.count(F.lit(1)).alias("n_r")))
-    synth_counts = _numeric_long(p.synth, columns).groupBy(G, "column_name", "value").agg(F.count(F.lit(1)).alias("n_s"))
-    points = (
-        real_counts.select(G, "column_name", "value", "n_r", F.lit(0).cast("long").alias("n_s"))
-        .unionByName(synth_counts.select(G, "column_name", "value", F.lit(0).cast("long").alias("n_r"), "n_s"))
-        .groupBy(G, "column_name", "value")
-        .agg(F.sum("n_r").alias("n_r"), F.sum("n_s").alias("n_s"))
+    # _rg: the real partition a point is compared with (0 when the real side is shared by all groups).
+    rg = F.lit(0).cast("long") if p.spread_real else F.col(G)
+    real_counts = numeric_counts(p.real, columns).select(rg.alias("_rg"), F.lit(None).cast("long").alias(G), "column_name", "value", F.col("n").cast("double").alias("n_r"), F.lit(0.0).alias("n_s"))
+    synth_counts = p.synth_stat("num", lambda df: numeric_counts(df, columns))
+    synth_points = synth_counts.select(rg.alias("_rg"), G, "column_name", "value", F.lit(0.0).alias("n_r"), F.col("n").cast("double").alias("n_s"))
+    # Real rows <= v at every point, per real partition and column (ties counted together).
+    ordered = real_counts.unionByName(synth_points).groupBy("_rg", G, "column_name", "value").agg(F.sum("n_r").alias("n_r"), F.sum("n_s").alias("n_s"))
+    at_value = Window.partitionBy("_rg", "column_name", "value")
+    ordered = ordered.withColumn("n_r_at", F.sum("n_r").over(at_value))
+    real_cum = running_sums(ordered.withColumn("_syn", F.col(G).isNotNull()), ["_rg", "column_name"], ["value", "_syn", G], ["n_r"])
+    # n_r_cum counts real rows up to the real row at v; synthetic rows sort after it, so it is F_r(v) * N_r there.
+    synth_rows = real_cum.filter(F.col(G).isNotNull()).select(
+        G, "_rg", "column_name", "value", "n_s", F.col("n_r_cum").alias("le"), (F.col("n_r_cum") - F.col("n_r_at")).alias("lt"), F.col("n_r_total").alias("tot_r")
     )
-    cum = running_sums(points, [G, "column_name"], "value", ["n_r", "n_s"])
-    gap = F.abs(F.try_divide(F.col("n_r_cum"), F.col("n_r_total")) - F.try_divide(F.col("n_s_cum"), F.col("n_s_total")))
-    dist = cum.groupBy(G, "column_name").agg(F.max(gap).alias("d"), F.max("n_r_total").alias("tot_r"), F.max("n_s_total").alias("tot_s"))
+    syn_cum = running_sums(synth_rows, [G, "column_name"], "value", ["n_s"])
+    fr_le = F.try_divide(F.col("le"), F.col("tot_r"))
+    fr_lt = F.try_divide(F.col("lt"), F.col("tot_r"))
+    fs = F.try_divide(F.col("n_s_cum"), F.col("n_s_total"))
+    fs_prev = F.try_divide(F.col("n_s_cum") - F.col("n_s"), F.col("n_s_total"))
+    gap = F.greatest(F.abs(fr_le - fs), F.abs(fr_lt - fs_prev))
+    dist = syn_cum.groupBy(G, "column_name").agg(F.max(gap).alias("d"), F.max("tot_r").alias("tot_r"), F.max("n_s_total").alias("tot_s"))
     score = F.when((F.col("tot_r") > 0) & (F.col("tot_s") > 0), F.lit(1.0) - F.col("d"))
     grid = p.grid(column_name=columns)
     return grid.join(dist, [G, "column_name"], "left").select(G, "column_name", F.lit("ks_complement").alias("metric"), score.alias("score"))
@@ -154,13 +216,12 @@ def tv_scores(p: Pairing, columns: Sequence[str] = tuple(CATEGORICAL_COLUMNS)) -
     if not columns or not p.groups:
         return _empty_scores(p, "tv_complement")
 
-    def shares(df: DataFrame, tag: str) -> DataFrame:
-        counts = _categorical_long(df, columns).groupBy(G, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    def shares(counts: DataFrame, tag: str) -> DataFrame:
         total = F.sum("n").over(Window.partitionBy(G, "column_name"))
         return counts.select(G, "column_name", "value", (F.col("n") / total).alias("p_" + tag), total.alias("N_" + tag))
 
-    r = p.spread(shares(p.real, "r"))
-    s = shares(p.synth, "s")
+    r = p.spread(shares(categorical_counts(p.real, columns), "r"))
+    s = shares(p.synth_stat("cat", lambda df: categorical_counts(df, columns)), "s")
     both = r.select(G, "column_name", "value", "p_r", F.lit(0.0).alias("p_s"), "N_r", F.lit(0).cast("long").alias("N_s")).unionByName(
         s.select(G, "column_name", "value", F.lit(0.0).alias("p_r"), "p_s", F.lit(0).cast("long").alias("N_r"), "N_s")
     )
@@ -185,11 +246,6 @@ def shape_scores(p: Pairing, numeric: Sequence[str] = tuple(NUMERIC_COLUMNS), ca
 # ---------------------------------------------------------------- trends
 
 
-def _real_means(real: DataFrame, columns: Sequence[str]) -> list[float]:
-    row = real.agg(*[F.avg(nan_to_null(col(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(columns)]).collect()[0]
-    return [float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(len(columns))]
-
-
 _MOMENT_SCHEMA = T.StructType(
     [T.StructField(G, T.LongType()), T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType())]
     + [T.StructField(n, T.DoubleType()) for n in ("n", "sa", "sb", "saa", "sbb", "sab")]
@@ -266,9 +322,9 @@ def correlation_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMN
     """(_g, column_a, column_b, metric, score, real_corr, synth_corr) for every numeric pair."""
     columns = [c for c in columns if c in p.real.columns and c in p.synth.columns]
     if shift is None:
-        shift = _real_means(p.real, columns)
+        shift = p.moments(columns)[0]
     r_real = p.spread(correlations_from_sums(summed_gram(p.real, columns, shift)).withColumnRenamed("r", "real_corr"))
-    r_syn = correlations_from_sums(summed_gram(p.synth, columns, shift)).withColumnRenamed("r", "synth_corr")
+    r_syn = correlations_from_sums(p.synth_stat("gram", lambda df: summed_gram(df, columns, shift))).withColumnRenamed("r", "synth_corr")
     pairs = unordered_pairs(range(len(columns)))
     names = literal_array(columns)
     grid = literal_table(p.spark, [G, "i", "j"], [(g, a, b) for g in p.groups for a, b in pairs], {G: "long", "i": "int", "j": "int"})
@@ -287,15 +343,6 @@ def correlation_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMN
     )
 
 
-def _real_ranges(real: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
-    aggs = []
-    for i, c in enumerate(columns):
-        v = nan_to_null(col(c).cast("double"))
-        aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = real.agg(*aggs).collect()[0]
-    return {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
-
-
 def bin_expr(c: str, lo: float | None, hi: float | None, bins: int = CONTINGENCY_BINS):
     """Equal-width bin on the real range, clamped to the end bins; NULL stays NULL."""
     v = nan_to_null(col(c).cast("double"))
@@ -314,13 +361,12 @@ def contingency_pairs(numeric: Sequence[str], categorical: Sequence[str]) -> lis
     return [(a, b) for a, b in unordered_pairs(list(numeric) + list(categorical)) if a in cats or b in cats]
 
 
-def cell_counts(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], members: dict) -> DataFrame:
-    """(_g, pair, a, b, n): joint cell counts of every contingency pair, NULL as a cell.
+def joint_rows(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], members: dict) -> DataFrame:
+    """(_g, num, bin, k0..kT-1): one row per input row and numeric column, not aggregated.
 
-    The binned numeric columns are unpivoted with the categorical columns kept
-    beside them and counted once per (column, categories, bin); every pair's
-    cells are then sums over that small table. Each row is expanded once per
-    numeric column, not once per pair, and only distinct cells are shuffled.
+    The binned numeric columns are unpivoted with the categorical members kept
+    beside them (as text, NULL included). Summing these rows gives every
+    contingency pair's cells; a streaming query can aggregate them as state.
     """
     cats = [f"k{t}" for t in range(len(categorical))]
     binned = df.select(
@@ -329,12 +375,24 @@ def cell_counts(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str
         *[members[c].cast("string").alias(f"k{t}") for t, c in enumerate(categorical)],
     )
     if numeric:
-        long = binned.unpivot([G] + cats, [f"b{i}" for i in range(len(numeric))], "num", "bin")
-        joint = long.groupBy(G, "num", *cats, "bin").agg(F.count(F.lit(1)).alias("n"))
-    else:
-        joint = binned.groupBy(G, *cats).agg(F.count(F.lit(1)).alias("n")).withColumn("num", F.lit(None).cast("string")).withColumn("bin", F.lit(None).cast("string"))
-    # Pair k of contingency_pairs: (numeric i, categorical t) is i * T + t;
-    # categorical pairs (s, t), s < t, follow in order after all of those.
+        return binned.unpivot([G] + cats, [f"b{i}" for i in range(len(numeric))], "num", "bin")
+    return binned.withColumn("num", F.lit(None).cast("string")).withColumn("bin", F.lit(None).cast("string"))
+
+
+def joint_counts(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], members: dict) -> DataFrame:
+    """(_g, num, bin, k0..kT-1, n): counts of :func:`joint_rows`."""
+    cats = [f"k{t}" for t in range(len(categorical))]
+    return joint_rows(df, numeric, categorical, members).groupBy(G, "num", *cats, "bin").agg(F.count(F.lit(1)).alias("n"))
+
+
+def cells_from_joint(joint: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """(_g, pair, a, b, n): every contingency pair's cells, summed from the joint counts.
+
+    Pair k of contingency_pairs: (numeric i, categorical t) is i * T + t;
+    categorical pairs (s, t), s < t, follow in order after all of those. The
+    categorical pairs are counted from the rows of the first numeric column,
+    which hold every input row once.
+    """
     n_num, n_cat = len(numeric), len(categorical)
     num_i = F.substring(F.col("num"), 2, 10).cast("int")
     cells = [F.struct((num_i * F.lit(n_cat) + F.lit(t)).alias("pair"), F.col("bin").alias("a"), F.col(f"k{t}").alias("b")) for t in range(n_cat)]
@@ -349,6 +407,11 @@ def cell_counts(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str
     return out.groupBy(G, "pair", "a", "b").agg(F.sum("n").alias("n"))
 
 
+def contingency_members(numeric: Sequence[str], categorical: Sequence[str], ranges: dict) -> dict:
+    cats = set(categorical)
+    return {c: (col(c) if c in cats else bin_expr(c, *ranges[c])) for c in list(numeric) + list(categorical)}
+
+
 def contingency_scores(
     p: Pairing,
     numeric: Sequence[str] = tuple(NUMERIC_COLUMNS),
@@ -360,18 +423,16 @@ def contingency_scores(
     categorical = [c for c in categorical if c in p.real.columns and c in p.synth.columns]
     pairs = contingency_pairs(numeric, categorical)
     if ranges is None:
-        ranges = _real_ranges(p.real, numeric)
-    cats = set(categorical)
-
-    members = {c: (col(c) if c in cats else bin_expr(c, *ranges[c])) for c in numeric + categorical}
+        ranges = p.moments(numeric)[1]
+    members = contingency_members(numeric, categorical, ranges)
 
-    def shares(df: DataFrame, tag: str) -> DataFrame:
-        counts = cell_counts(df, numeric, categorical, members)
+    def shares(joint: DataFrame, tag: str) -> DataFrame:
+        counts = cells_from_joint(joint, numeric, categorical)
         total = F.sum("n").over(Window.partitionBy(G, "pair"))
         return counts.select(G, "pair", "a", "b", (F.col("n") / total).alias("p_" + tag))
 
-    r = p.spread(shares(p.real, "r"))
-    s = shares(p.synth, "s")
+    r = p.spread(shares(joint_counts(p.real, numeric, categorical, members), "r"))
+    s = shares(p.synth_stat("joint", lambda df: joint_counts(df, numeric, categorical, members)), "s")
     both = r.select(G, "pair", "a", "b", "p_r", F.lit(0.0).alias("p_s"), F.lit(1).alias("has_r"), F.lit(0).alias("has_s")).unionByName(
         s.select(G, "pair", "a", "b", F.lit(0.0).alias("p_r"), "p_s", F.lit(0).alias("has_r"), F.lit(1).alias("has_s"))
     )
@@ -416,8 +477,8 @@ def quality_scores(p: Pairing, numeric: Sequence[str] = tuple(NUMERIC_COLUMNS),
     """(_g, n_real, n_synth, shape_score, trend_score, overall_quality) per group."""
     shapes = shape_scores(p, numeric, categorical).groupBy(G).agg(F.avg("score").alias("shape_score"))
     trends = trend_scores(p, numeric, categorical).groupBy(G).agg(F.avg("score").alias("trend_score"))
-    n_real = p.spread(p.real.groupBy(G).agg(F.count(F.lit(1)).alias("n_real")))
-    n_synth = p.synth.groupBy(G).agg(F.count(F.lit(1)).alias("n_synth"))
+    n_real = p.spread(row_counts(p.real)).withColumnRenamed("n", "n_real")
+    n_synth = p.synth_stat("rows", row_counts).withColumnRenamed("n", "n_synth")
     grid = p.grid()
     out = (
         grid.join(n_real, G, "left")

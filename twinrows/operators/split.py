@@ -18,6 +18,10 @@ from twinrows.plans.layout import running_sums
 from twinrows.schemas import FRAUD_LABEL, LABEL
 
 
+# Ranking buckets: the top 12 bits of the 64-bit hash.
+HASH_BUCKET_SHIFT = 52
+
+
 def split_quotas(class_counts: dict[int, int], test_size: float = 0.25) -> dict[int, int]:
     """Test rows per class: floor shares of ceil(test_size * n), leftovers by largest remainder, ties to the lower class."""
     n = sum(class_counts.values())
@@ -41,11 +45,14 @@ def stratified_split(df: DataFrame, label: str = LABEL, key: str = "txn_id", tes
     labelled = df.filter(col(label).isNotNull())
     counts = {int(r[0]): int(r[1]) for r in labelled.groupBy(col(label)).count().collect()}
     quotas = split_quotas(counts, test_size)
+    # Buckets are the top bits of the hash, so each class is ranked in up
+    # to 4096 slices however large it is.
     ranked = running_sums(
         labelled.withColumn("_h", F.xxhash64(F.lit(seed), col(key))).withColumn("_one", F.lit(1)),
         [label],
         ["_h", key],
         ["_one"],
+        bucket=F.shiftright(F.col("_h"), HASH_BUCKET_SHIFT),
     )
     quota = F.element_at(literal_map(quotas), col(label)) if quotas else F.lit(0)
     split = F.when(F.col("_one_cum") <= quota, F.lit("test")).otherwise(F.lit("train"))

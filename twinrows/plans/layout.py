@@ -22,6 +22,8 @@ from twinrows.functions.columns import literal_array
 BROADCAST_ROW_LIMIT = 2_000_000
 # Upper bound on value buckets per partition key in running_sums.
 MAX_BUCKETS = 4096
+# Estimated input bytes per value bucket in running_sums.
+BYTES_PER_BUCKET = 256 << 20
 
 
 def broadcast_bounded(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -64,8 +66,9 @@ def running_sums(
     part_cols: Sequence[str],
     order_col: str | Sequence[str],
     sum_cols: Sequence[str],
-    bytes_per_bucket: int = 256 << 20,
+    bytes_per_bucket: int | None = None,
     suffix: str = "_cum",
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Inclusive cumulative sums of ``sum_cols`` ordered by ``order_col`` within ``part_cols``.
 
@@ -75,15 +78,18 @@ def running_sums(
     window per key. Larger ones are cut at approximate quantiles of
     ``order_col`` into value buckets: bucket totals are prefix-summed in a
     small table and the window runs within each bucket only, so no task has to
-    sort a whole key.
+    sort a whole key. ``bucket`` gives the buckets directly instead (any
+    expression non-decreasing in the order, such as a hash prefix or an id
+    block); it is always used when given.
     """
+    bytes_per_bucket = bytes_per_bucket or BYTES_PER_BUCKET
     order = [order_col] if isinstance(order_col, str) else list(order_col)
     order_col = order[0]
     part = list(part_cols)
     if not part:
-        out = running_sums(df.withColumn("_whole", F.lit(0)), ["_whole"], order, sum_cols, bytes_per_bucket, suffix)
+        out = running_sums(df.withColumn("_whole", F.lit(0)), ["_whole"], order, sum_cols, bytes_per_bucket, suffix, bucket)
         return out.drop("_whole")
-    n_buckets = min(MAX_BUCKETS, max(1, -(-plan_size_bytes(df) // bytes_per_bucket)))
+    n_buckets = 0 if bucket is not None else min(MAX_BUCKETS, max(1, -(-plan_size_bytes(df) // bytes_per_bucket)))
     if n_buckets == 1:
         w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = Window.partitionBy(*part)
@@ -92,12 +98,15 @@ def running_sums(
             *[F.sum(c).over(w).alias(c + suffix) for c in sum_cols],
             *[F.sum(c).over(whole).alias(c + "_total") for c in sum_cols],
         )
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = df.groupBy(*part).agg(F.percentile_approx(order_col, literal_array(probs), 10 * n_buckets).alias("_edges"))
-    # One row of edges per key; the key count is data-dependent, so the join
-    # is left to AQE rather than forced to broadcast.
-    bucketed = df.join(edges, part, "left")
-    bucketed = bucketed.withColumn("_bucket", bucket_of(F.col(order_col), F.col("_edges"), n_buckets - 1)).drop("_edges")
+    if bucket is not None:
+        bucketed = df.withColumn("_bucket", bucket)
+    else:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        edges = df.groupBy(*part).agg(F.percentile_approx(order_col, literal_array(probs), 10 * n_buckets).alias("_edges"))
+        # One row of edges per key; the key count is data-dependent, so the
+        # join is left to AQE rather than forced to broadcast.
+        bucketed = df.join(edges, part, "left")
+        bucketed = bucketed.withColumn("_bucket", bucket_of(F.col(order_col), F.col("_edges"), n_buckets - 1)).drop("_edges")
     totals = bucketed.groupBy(*part, "_bucket").agg(*[F.sum(c).alias("_t_" + c) for c in sum_cols])
     wt = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*part)

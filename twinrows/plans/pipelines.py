@@ -210,9 +210,9 @@ def run_evaluation(real: DataFrame, synthetic: DataFrame) -> EvaluationResult:
     """Quality report, train-on-synthetic utility and the joint verdict in one row."""
     spark = real.sparkSession
     metadata = M.detect_metadata(clean_missing(real).select(*[col(c) for c in SHARED_COLUMNS]), label_override(spark))
-    shapes = Q.column_shapes(real, synthetic)
-    trends = Q.column_pair_trends(real, synthetic)
-    report = Q.quality_report(real, synthetic)
+    # The detail tables are computed once and the scores are their means.
+    shapes = Q.column_shapes(real, synthetic).cache()
+    trends = Q.column_pair_trends(real, synthetic).cache()
     utility = train_synthetic_test_real(real, synthetic)
     m = utility.metrics
     wide = m.groupBy().agg(
@@ -220,7 +220,10 @@ def run_evaluation(real: DataFrame, synthetic: DataFrame) -> EvaluationResult:
         *[F.max(F.when(F.col("model_name") == C.REAL_MODEL, F.col(x))).alias(f"real_{x}") for x in ("precision", "recall", "f1")],
     )
     ret = C.retention_columns(wide)
-    q = report.select("shape_score", "trend_score", "overall_quality").collect()[0]
+    shape_score = shapes.agg(F.avg("score")).collect()[0][0]
+    trend_score = trends.agg(F.avg("score")).collect()[0][0]
+    overall = shape_score if trend_score is None else (None if shape_score is None else (shape_score + trend_score) / 2.0)
+    q = {"shape_score": shape_score, "trend_score": trend_score, "overall_quality": overall}
     w = wide.collect()[0]
     r = ret.collect()[0]
     row = [

@@ -8,9 +8,9 @@ stopped job restarts where it left off without counting a row twice.
   is bounded by the number of classes or event hours. No watermark is set:
   rows that arrive days late still count in their hour, and the state does
   not grow with lateness because ``Time`` spans a fixed two-day window.
-* Run quality appends every micro-batch to its own batch folder (a replayed
-  batch overwrites its folder, never duplicates it) and re-scores the runs
-  over everything received so far.
+* Run quality keeps the additive statistics behind the scores (value and
+  category counts, joint contingency counts, Gram sums, row counts) as the
+  state of one streaming aggregation and re-scores the runs from that state.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from pyspark.sql.types import StructType
 
 from twinrows.functions.columns import class_name, nan_to_null
 from twinrows.operators import quality as Q
-from twinrows.schemas import CARD_TXN, FRAUD_LABEL, LABEL, SYNTH_TXN, with_field
-from twinrows.sources import read_table
+from twinrows.schemas import CARD_TXN, FRAUD_LABEL, LABEL, SYNTH_TXN
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -87,18 +86,101 @@ def stream_hourly_profile(spark: SparkSession, source_dir: str, checkpoint_dir:
     return out.select("hour", F.col("n").cast("long"), F.col("n_fraud").cast("long"), F.col("n_unlabelled").cast("long"), "amount_sum").orderBy("hour")
 
 
+# One row layout for every kind of streamed statistic, so that a single
+# streaming aggregation keeps them all as state.
+STAT_KEYS = ["kind", Q.G, "name", "keys", "value", "i", "j"]
+STAT_SUMS = ["n", "sa", "sb", "saa", "sbb", "sab"]
+
+
+def _stat(df: DataFrame, kind: str, name=None, keys=None, value=None, i=None, j=None, sums: dict | None = None) -> DataFrame:
+    sums = sums or {"n": F.lit(1.0)}
+    return df.select(
+        F.lit(kind).alias("kind"),
+        F.col(Q.G),
+        (name if name is not None else F.lit(None)).cast("string").alias("name"),
+        (keys if keys is not None else F.lit(None)).cast("array<string>").alias("keys"),
+        (value if value is not None else F.lit(None)).cast("double").alias("value"),
+        (i if i is not None else F.lit(None)).cast("int").alias("i"),
+        (j if j is not None else F.lit(None)).cast("int").alias("j"),
+        *[(sums.get(c, F.lit(None))).cast("double").alias(c) for c in STAT_SUMS],
+    )
+
+
+def statistic_rows(df: DataFrame, shift: list, ranges: dict, numeric=Q.NUMERIC_COLUMNS, categorical=Q.CATEGORICAL_COLUMNS) -> DataFrame:
+    """Row-level contributions to every quality statistic of rows tagged with ``_g``.
+
+    Summing them by (kind, _g, name, keys, value, i, j) gives the value
+    counts, category counts, joint contingency counts, Gram sums and row
+    counts that the quality scores are computed from.
+    """
+    members = Q.contingency_members(numeric, categorical, ranges)
+    num = Q._numeric_long(df, numeric)
+    cat = Q._categorical_long(df, categorical)
+    joint = Q.joint_rows(df, numeric, categorical, members)
+    gram = Q.gram_partials(df, numeric, shift)
+    parts = [
+        _stat(num, "num", name=F.col("column_name"), value=F.col("value")),
+        _stat(cat, "cat", name=F.col("column_name"), keys=F.array(F.col("value"))),
+        _stat(joint, "joint", name=F.col("num"), keys=F.array(F.col("bin"), *[F.col(f"k{t}") for t in range(len(categorical))])),
+        _stat(df, "rows"),
+        _stat(gram, "gram", i=F.col("i"), j=F.col("j"), sums={c: F.col(c) for c in STAT_SUMS}),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def statistics_from_state(state: DataFrame, categorical=Q.CATEGORICAL_COLUMNS) -> dict:
+    """Split aggregated statistic rows back into the tables the quality scores read."""
+    def kind(k: str) -> DataFrame:
+        return state.filter(F.col("kind") == k)
+
+    return {
+        "num": kind("num").select(Q.G, F.col("name").alias("column_name"), "value", "n"),
+        "cat": kind("cat").select(Q.G, F.col("name").alias("column_name"), F.col("keys")[0].alias("value"), "n"),
+        "joint": kind("joint").select(
+            Q.G, F.col("name").alias("num"), F.col("keys")[0].alias("bin"), *[F.col("keys")[t + 1].alias(f"k{t}") for t in range(len(categorical))], "n"
+        ),
+        "gram": kind("gram").select(Q.G, "i", "j", *STAT_SUMS),
+        "rows": kind("rows").select(Q.G, "n"),
+    }
+
+
 def stream_run_quality(spark: SparkSession, real: DataFrame, source_dir: str, checkpoint_dir: str, sink_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """Quality score and grade per synthetic run over all rows received so far."""
-    stream = read_stream(spark, source_dir, SYNTH_TXN, files_per_trigger)
-    rows_dir = f"{sink_dir.rstrip('/')}/rows"
+    """Quality score and grade per synthetic run over all rows received so far.
+
+    Each micro-batch adds its rows' statistics (value and category counts,
+    joint contingency counts, Gram sums, row counts) to the streaming state;
+    the scores are then computed from that state and the real table's own
+    statistics. State grows with distinct values, not with rows, and a
+    restart resumes from the checkpointed state.
+    """
+    numeric = list(Q.NUMERIC_COLUMNS)
+    shift, ranges = Q.real_moments(real, numeric)
+    stream = read_stream(spark, source_dir, SYNTH_TXN, files_per_trigger).withColumn(Q.G, F.col("run_id").cast("long"))
+    rows = statistic_rows(stream, shift, ranges)
+    state = rows.groupBy(*STAT_KEYS).agg(*[F.sum(c).alias(c) for c in STAT_SUMS])
     scores_dir = f"{sink_dir.rstrip('/')}/scores"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
-        received = read_table(spark, rows_dir, with_field(SYNTH_TXN, "batch_id", "long")).drop("batch_id")
-        report = Q.quality_grade(Q.quality_report(real, received, by="run_id"))
+    placeholder = spark.createDataFrame([], SYNTH_TXN)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        snapshot = batch.persist()
+        stats = statistics_from_state(snapshot)
+        groups = sorted(r[0] for r in stats["rows"].select(Q.G).collect())
+        p = Q.Pairing(
+            real.withColumn(Q.G, F.lit(0).cast("long")),
+            placeholder.withColumn(Q.G, F.col("run_id")),
+            groups,
+            "run_id",
+            True,
+            synth_stats=stats,
+            known_moments={tuple(numeric): (shift, ranges)},
+        )
+        report = Q.quality_grade(p.finish(Q.quality_scores(p)))
         report.select("run_id", "n_synth", "shape_score", "trend_score", "overall_quality", "grade").write.mode("overwrite").parquet(scores_dir)
+        snapshot.unpersist()
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(score)
     _run(writer, "run_quality")
     return spark.read.parquet(scores_dir).orderBy("run_id")
