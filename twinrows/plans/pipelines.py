@@ -182,19 +182,34 @@ def _split(real: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def train_synthetic_test_real(real: DataFrame, synthetic: DataFrame) -> UtilityResult:
-    """Train on synthetic rows and on real training rows; score both on the real test rows."""
+    """Train on synthetic rows and on real training rows; score both on the real test rows.
+
+    A model whose training rows hold a single class cannot be trained; its
+    row carries NULL counts and scores.
+    """
+    spark = real.sparkSession
     split, train, test = _split(real)
     labelled_syn = synthetic.filter(col(LABEL).isNotNull())
     models = C.fit_many({C.SYNTHETIC_MODEL: labelled_syn, C.REAL_MODEL: train})
-    preds = []
-    for name in (C.SYNTHETIC_MODEL, C.REAL_MODEL):
-        if models[name] is None:
-            raise ValueError(f"{name}: training rows hold a single class")
-        preds.append(C.predict(models[name], test).withColumn("model_name", F.lit(name)))
-    predictions = preds[0].unionByName(preds[1]).cache()
-    metrics = C.binary_metrics(predictions)
+    test = test.cache()
+    preds = [C.predict(models[name], test).withColumn("model_name", F.lit(name)) for name in (C.SYNTHETIC_MODEL, C.REAL_MODEL) if models[name] is not None]
+    if preds:
+        predictions = preds[0] if len(preds) == 1 else preds[0].unionByName(preds[1])
+        predictions = predictions.cache()
+        scored = C.binary_metrics(predictions)
+    else:
+        predictions = spark.createDataFrame([], "txn_id long, actual int, probability double, predicted int, model_name string")
+        scored = C.binary_metrics(predictions)
+    missing = [(name,) for name in (C.SYNTHETIC_MODEL, C.REAL_MODEL) if models[name] is None]
+    if missing:
+        empty = spark.createDataFrame(missing, "model_name string")
+        for c in ("tp", "fp", "fn", "tn"):
+            empty = empty.withColumn(c, F.lit(None).cast("long"))
+        for c in ("precision", "recall", "f1"):
+            empty = empty.withColumn(c, F.lit(None).cast("double"))
+        scored = scored.unionByName(empty)
     order = F.when(F.col("model_name") == C.SYNTHETIC_MODEL, 0).otherwise(1)
-    return UtilityResult(metrics.orderBy(order), predictions, SP.split_summary(synthetic, split), C.confusion_matrix(predictions))
+    return UtilityResult(scored.orderBy(order), predictions, SP.split_summary(synthetic, split), C.confusion_matrix(predictions))
 
 
 @dataclass
