@@ -189,11 +189,17 @@ def ks_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMNS)) -> Da
     real_counts = numeric_counts(p.real, columns).select(rg.alias("_rg"), F.lit(None).cast("long").alias(G), "column_name", "value", F.col("n").cast("double").alias("n_r"), F.lit(0.0).alias("n_s"))
     synth_counts = p.synth_stat("num", lambda df: numeric_counts(df, columns))
     synth_points = synth_counts.select(rg.alias("_rg"), G, "column_name", "value", F.lit(0.0).alias("n_r"), F.col("n").cast("double").alias("n_s"))
-    # Real rows <= v at every point, per real partition and column (ties counted together).
-    ordered = real_counts.unionByName(synth_points).groupBy("_rg", G, "column_name", "value").agg(F.sum("n_r").alias("n_r"), F.sum("n_s").alias("n_s"))
-    at_value = Window.partitionBy("_rg", "column_name", "value")
-    ordered = ordered.withColumn("n_r_at", F.sum("n_r").over(at_value))
-    real_cum = running_sums(ordered.withColumn("_syn", F.col(G).isNotNull()), ["_rg", "column_name"], ["value", "_syn", G], ["n_r"])
+    # Real rows <= v at every point, per real partition and column: real
+    # points sort before synthetic ones at the same value, and the last real
+    # point seen gives the real count at exactly v.
+    ordered = real_counts.unionByName(synth_points).withColumn("_syn", F.col(G).isNotNull())
+    last_real = F.struct(F.col("value").alias("v"), F.col("n_r").alias("n"))
+
+    def real_at_value(w):
+        seen = F.last(F.when(~F.col("_syn"), last_real), ignorenulls=True).over(w)
+        return F.when(seen["v"] == F.col("value"), seen["n"]).otherwise(F.lit(0.0))
+
+    real_cum = running_sums(ordered, ["_rg", "column_name"], ["value", "_syn", G], ["n_r"], also={"n_r_at": real_at_value})
     # n_r_cum counts real rows up to the real row at v; synthetic rows sort after it, so it is F_r(v) * N_r there.
     synth_rows = real_cum.filter(F.col(G).isNotNull()).select(
         G, "_rg", "column_name", "value", "n_s", F.col("n_r_cum").alias("le"), (F.col("n_r_cum") - F.col("n_r_at")).alias("lt"), F.col("n_r_total").alias("tot_r")

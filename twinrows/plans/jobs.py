@@ -33,14 +33,17 @@ DEFAULT_SEED = 42
 
 
 def real_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real transactions, read by declared schema."""
     return load_table(spark, data_dir, "card_txn")
 
 
 def synthetic_run(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """The rows of one synthetic run."""
     return load_table(spark, data_dir, "synth_txn").filter(F.col("run_id") == F.lit(run_id))
 
 
 def fitted_synthesizer(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> CopulaSynthesizer:
+    """A synthesizer fitted on the real transactions."""
     return CopulaSynthesizer(seed=seed).fit(real_table(spark, data_dir))
 
 
@@ -62,62 +65,77 @@ def write_synthetic_csv(spark: SparkSession, data_dir: str, run_id: int = DEFAUL
 
 
 def detect_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Semantic type, role and value profile of every real column, with hand-set overrides applied (latest per column wins)."""
     return M.detect_metadata(real_table(spark, data_dir), load_table(spark, data_dir, "column_overrides"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per real transaction: key, the 30 numeric features as an ordered array (missing as NULL), entry mode and label."""
     return P.assemble_features(real_table(spark, data_dir))
 
 
 def column_values(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Numeric shared columns of the real table and of a run in long form, missing values dropped per column."""
     return P.column_values(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def with_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every real transaction with its class name: Fraud for 1, Legitimate otherwise."""
     return P.with_class_names(real_table(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """The five rows of a run with the smallest synth_id."""
     return P.preview(synthetic_run(spark, data_dir, run_id), "synth_id", 5)
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real rows and percentage per class; rows without a label count in the total only."""
     return P.class_distribution(real_table(spark, data_dir))
 
 
 def imbalance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legitimate-to-fraud ratio and fraud percentage of the real table, given only for exactly two classes."""
     return P.imbalance_summary(real_table(spark, data_dir))
 
 
 def compare_classes(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Real and synthetic rows and percentages per class, side by side and zero-filled."""
     return P.compare_classes(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def positive_rate_gap(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Fraud percentage of the real table and of a run, and their absolute gap."""
     return P.positive_rate_gap(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def rank_by_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample variance of each real feature column, ranked from largest to smallest."""
     return P.rank_by_variance(real_table(spark, data_dir))
 
 
 def important_columns(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k real columns worth charting: Amount, Time, then V columns and the rest by variance."""
     return P.important_columns(real_table(spark, data_dir), k)
 
 
 def compare_summary(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Mean, deviation, minimum and maximum of Amount, Time and Class on both sides."""
     return P.compare_summary(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values (NULL or NaN) per shared column for the real table and every run."""
     return P.missing_value_profile(real_table(spark, data_dir), load_table(spark, data_dir, "synth_txn"))
 
 
 def synthetic_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and percentage per class within every synthetic run."""
     return P.class_distribution(load_table(spark, data_dir, "synth_txn"), by=["run_id"])
 
 
 def synthetic_imbalance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legitimate-to-fraud ratio and fraud percentage of every run holding exactly two classes."""
     return P.imbalance_summary(load_table(spark, data_dir, "synth_txn"), by=["run_id"])
 
 
@@ -125,47 +143,58 @@ def synthetic_imbalance_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ks_complement(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Shape score of each numeric column of a run: one minus the Kolmogorov-Smirnov distance to the real values."""
     return Q.ks_complement(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def approx_ks_complement(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """The KS shape scores estimated from quantile sketches (within 0.01), for tables too large to sort."""
     return Q.approx_ks_complement(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def tv_complement(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Shape score of each categorical column of a run: one minus the total variation distance of category shares."""
     return Q.tv_complement(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def column_shapes(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Shape score of every shared column of a run, with their mean."""
     return Q.column_shapes(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def column_shapes_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape score of every shared column for every run, all runs scored in one plan."""
     out = Q.column_shapes(real_table(spark, data_dir), load_table(spark, data_dir, "synth_txn"), by="run_id")
     return out.select("run_id", "column_name", "metric", "score")
 
 
 def per_class_column_shapes(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Shape scores computed within each class present on both sides."""
     return Q.per_class_column_shapes(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def correlation_similarity(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Trend score of each numeric pair: how closely the run's Pearson correlation matches the real one."""
     return Q.correlation_similarity(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def contingency_similarity(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Trend score of each pair with a categorical member: how closely the joint cell shares match."""
     return Q.contingency_similarity(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def column_pair_trends(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Trend score of every shared pair of a run, with their mean."""
     return Q.column_pair_trends(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Row counts, shape and trend means and the overall quality score of a run."""
     return Q.quality_report(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def quality_grade(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Overall quality of a run graded at 0.9, 0.8 and 0.7."""
     return Q.quality_grade(quality_report(spark, data_dir, run_id)).select("overall_quality", "grade")
 
 
@@ -179,22 +208,27 @@ def evaluate_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_method(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Histogram or kernel estimate per numeric column, from the distinct values on both sides."""
     return D.density_method(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def histogram_density(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Fifty-bin density histograms of every numeric column on both sides, empty bins kept."""
     return D.histogram_density(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def kernel_density(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Exact Gaussian kernel densities of every numeric column on both sides on a 200-point grid."""
     return D.kernel_density(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def approx_kernel_density(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Kernel densities on the same grids from pre-binned values, within 1% of each peak."""
     return D.approx_kernel_density(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
 
 
 def distribution_overlay(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN, k: int = 5) -> DataFrame:
+    """Density series of the chosen columns, histogram or kernel estimate as each column calls for."""
     return D.distribution_overlay(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id), k)
 
 
@@ -202,15 +236,18 @@ def distribution_overlay(spark: SparkSession, data_dir: str, run_id: int = DEFAU
 
 
 def fit_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian modes (1 to 10) of every continuous real column within each class."""
     return _fit_modes(real_table(spark, data_dir))
 
 
 def normalize_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled real value as its most probable mode and offset, decoded back for checking."""
     real = real_table(spark, data_dir)
     return _normalize_by_mode(real, _fit_modes(real))
 
 
 def fit_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequencies and cumulative intervals of the categorical real values, NULL as a value."""
     return _fit_categories(real_table(spark, data_dir))
 
 
@@ -218,10 +255,12 @@ def fit_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_synthetic(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """n synthetic rows in the real class mix from a synthesizer fitted on the real table."""
     return fitted_synthesizer(spark, data_dir, seed).sample(spark, n)
 
 
 def sample_conditions(spark: SparkSession, data_dir: str, quotas: dict | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly the requested number of synthetic rows for each requested class."""
     return fitted_synthesizer(spark, data_dir, seed).sample_conditions(spark, quotas or {1: 500})
 
 
@@ -273,12 +312,14 @@ def save_and_load_model(spark: SparkSession, data_dir: str, n: int = 1000, seed:
 
 
 def synthesize_transactions(spark: SparkSession, data_dir: str, n: int = 50_000, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
+    """Profile, type, fit, save, sample n rows and write them; returns the written rows."""
     from twinrows.plans.pipelines import run_synthesis
 
     return run_synthesis(spark, real_table(spark, data_dir), n=n, seed=seed, out_dir=out_dir or scratch_path(spark, "synthesis")).sample
 
 
 def incremental_sampling(spark: SparkSession, data_dir: str, n: int = 50_000, batch_rows: int = 10_000, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
+    """Write an n-row sample in committed batches that a rerun resumes; returns the folder's rows."""
     from twinrows.plans.pipelines import sample_in_batches
 
     model = fitted_synthesizer(spark, data_dir, seed)
@@ -286,6 +327,7 @@ def incremental_sampling(spark: SparkSession, data_dir: str, n: int = 50_000, ba
 
 
 def run_sample_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve every queued sampling request (rows written with their request_id); returns each request's outcome."""
     from twinrows.plans.pipelines import serve_sample_requests
 
     return serve_sample_requests(
@@ -301,45 +343,55 @@ def run_sample_requests(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 75/25 split of the labelled real rows with exact per-class test quotas."""
     return SP.stratified_split(real_table(spark, data_dir)).select("txn_id", LABEL, "split")
 
 
 def split_summary(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Sizes and fraud percentages of the synthetic training set and the real training and test sets."""
     return SP.split_summary(synthetic_run(spark, data_dir, run_id), SP.stratified_split(real_table(spark, data_dir)))
 
 
 def class_weights(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Training weight of each labelled row of a run: fraud rows by the legitimate-to-fraud ratio."""
     rows = synthetic_run(spark, data_dir, run_id).filter(col(LABEL).isNotNull())
     return SP.with_class_weights(rows).select("synth_id", LABEL, "weight")
 
 
 def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability and label for each real test row from the classifier trained on real training rows."""
     split = SP.stratified_split(real_table(spark, data_dir))
     model = C.train_classifier(split.filter(F.col("split") == "train"))
     return C.predict(model, split.filter(F.col("split") == "test"))
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions with a known label, one per (model, transaction)."""
     return C.dedupe_predictions(load_table(spark, data_dir, "txn_predictions"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled confusion matrix of each stored classifier's predictions."""
     return C.confusion_matrix(_predictions(spark, data_dir))
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the fraud class for each stored classifier."""
     return C.binary_metrics(_predictions(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, accuracy and averages for each stored classifier."""
     return C.classification_report(_predictions(spark, data_dir))
 
 
 def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the real-trained classifier's F1, precision and recall the synthetic-trained one keeps."""
     return C.metric_retention(C.binary_metrics(_predictions(spark, data_dir)))
 
 
 def retention_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 retention graded at 90, 80 and 70 percent."""
     return C.retention_grade(metric_retention(spark, data_dir))
 
 
@@ -352,24 +404,28 @@ def overall_assessment(spark: SparkSession, data_dir: str, run_id: int = DEFAULT
 
 
 def tstr(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Counts and scores of a classifier trained on a run and one trained on real rows, both on the real test rows."""
     from twinrows.plans.pipelines import train_synthetic_test_real
 
     return train_synthetic_test_real(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id)).metrics
 
 
 def evaluate_synthetic(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
+    """Quality, train-on-synthetic utility, grades and the joint verdict of a run in one row."""
     from twinrows.plans.pipelines import run_evaluation
 
     return run_evaluation(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id)).summary
 
 
 def tstr_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 of a classifier trained on each run against one real-trained baseline, with retention and grade."""
     from twinrows.plans.pipelines import utility_of_runs
 
     return utility_of_runs(real_table(spark, data_dir), load_table(spark, data_dir, "synth_txn"))
 
 
 def augmentation_utility(spark: SparkSession, data_dir: str, runs: tuple = (7003, 7004)) -> DataFrame:
+    """Whether adding the runs' synthetic fraud rows to the real training rows improves the classifier."""
     from twinrows.plans.pipelines import augmentation_check
 
     added = load_table(spark, data_dir, "synth_txn").filter(F.col("run_id").isin(*runs) & (col(LABEL) == 1))
@@ -377,6 +433,7 @@ def augmentation_utility(spark: SparkSession, data_dir: str, runs: tuple = (7003
 
 
 def compare_real_synthetic(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+    """Tables behind the comparison charts (written under out_dir); returns the summary statistics."""
     from twinrows.plans.pipelines import run_comparison
 
     return run_comparison(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id), out_dir or scratch_path(spark, "comparison")).summary

@@ -69,6 +69,7 @@ def running_sums(
     bytes_per_bucket: int | None = None,
     suffix: str = "_cum",
     bucket: Column | None = None,
+    also: dict | None = None,
 ) -> DataFrame:
     """Inclusive cumulative sums of ``sum_cols`` ordered by ``order_col`` within ``part_cols``.
 
@@ -80,14 +81,17 @@ def running_sums(
     small table and the window runs within each bucket only, so no task has to
     sort a whole key. ``bucket`` gives the buckets directly instead (any
     expression non-decreasing in the order, such as a hash prefix or an id
-    block); it is always used when given.
+    block); it is always used when given. ``also`` maps column names to
+    functions of the running window (rows up to the current one) whose
+    results are added; they only see rows of the same bucket, which always
+    holds every row tied on the first order column.
     """
     bytes_per_bucket = bytes_per_bucket or BYTES_PER_BUCKET
     order = [order_col] if isinstance(order_col, str) else list(order_col)
     order_col = order[0]
     part = list(part_cols)
     if not part:
-        out = running_sums(df.withColumn("_whole", F.lit(0)), ["_whole"], order, sum_cols, bytes_per_bucket, suffix, bucket)
+        out = running_sums(df.withColumn("_whole", F.lit(0)), ["_whole"], order, sum_cols, bytes_per_bucket, suffix, bucket, also)
         return out.drop("_whole")
     n_buckets = 0 if bucket is not None else min(MAX_BUCKETS, max(1, -(-plan_size_bytes(df) // bytes_per_bucket)))
     if n_buckets == 1:
@@ -97,6 +101,7 @@ def running_sums(
             "*",
             *[F.sum(c).over(w).alias(c + suffix) for c in sum_cols],
             *[F.sum(c).over(whole).alias(c + "_total") for c in sum_cols],
+            *[fn(w).alias(name) for name, fn in (also or {}).items()],
         )
     if bucket is not None:
         bucketed = df.withColumn("_bucket", bucket)
@@ -122,4 +127,5 @@ def running_sums(
         *[F.col(c) for c in df.columns],
         *[(F.sum(c).over(w) + F.col("_o_" + c)).alias(c + suffix) for c in sum_cols],
         *[F.col(c + "_total") for c in sum_cols],
+        *[fn(w).alias(name) for name, fn in (also or {}).items()],
     )
