@@ -13,6 +13,11 @@ Fitting (maximum likelihood by EM, 1 to 10 components chosen by BIC):
    mixture that does not beat the single maximum-likelihood Gaussian is
    replaced by it.
 
+Binning and the log-likelihood pass run as vectorised per-partition numpy
+(binary search against the bounded edge table) and emit only partial sums.
+The fitted modes (at most classes x columns x 10 rows) are small parameters
+and are assembled on the driver.
+
 Normalisation picks, per value, the mode with the largest weighted density
 (ties to the lower mode) and stores the offset (x - mean) / (4 sd).
 """
@@ -28,7 +33,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinrows.functions.columns import col, literal_array, nan_to_null
-from twinrows.plans.layout import bucket_of
 from twinrows.schemas import LABEL, NUMERIC_COLUMNS
 
 MAX_MODES = 10
@@ -139,31 +143,98 @@ def _log_density(x, modes):
     )
 
 
+def _bin_partials(long: DataFrame, edges: dict) -> DataFrame:
+    """Per-partition (count, sum, sum of squares) of the values in each quantile bin.
+
+    ``edges`` maps (class, column) to its sorted bin edges (at most BINS - 1
+    numbers per pair, so the map is bounded by classes x columns x BINS).
+    Bins are found with a vectorised binary search; only the partial sums
+    leave the partition.
+    """
+
+    def partials(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for (c, name), part in pdf.groupby([LABEL, "column_name"], sort=False):
+                e = edges.get((int(c), name))
+                if e is None:
+                    continue
+                v = part["value"].to_numpy(dtype="float64")
+                b = np.searchsorted(e, v, side="right")
+                n = np.bincount(b, minlength=len(e) + 1).astype("float64")
+                s1 = np.bincount(b, weights=v, minlength=len(e) + 1)
+                s2 = np.bincount(b, weights=v * v, minlength=len(e) + 1)
+                key = (int(c), name)
+                if key in acc:
+                    acc[key] = (acc[key][0] + n, acc[key][1] + s1, acc[key][2] + s2)
+                else:
+                    acc[key] = (n, s1, s2)
+        for (c, name), (n, s1, s2) in acc.items():
+            keep = n > 0
+            idx = np.nonzero(keep)[0]
+            yield pd.DataFrame({LABEL: np.full(len(idx), c, dtype="int32"), "column_name": name, "bin": idx.astype("int32"), "n": n[keep], "s1": s1[keep], "s2": s2[keep]})
+
+    return long.mapInPandas(partials, "Class int, column_name string, bin int, n double, s1 double, s2 double")
+
+
+def _loglik_partials(long: DataFrame, mixtures: dict) -> DataFrame:
+    """Per-partition sum of log mixture densities and value count per (class, column)."""
+
+    def partials(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for (c, name), part in pdf.groupby([LABEL, "column_name"], sort=False):
+                mix = mixtures.get((int(c), name))
+                if mix is None:
+                    continue
+                w, mu, sd = mix
+                v = part["value"].to_numpy(dtype="float64")
+                logp = np.log(w) - np.log(sd) - _LOG_SQRT_2PI - 0.5 * ((v[:, None] - mu) / sd) ** 2
+                top = logp.max(axis=1)
+                ll = top + np.log(np.exp(logp - top[:, None]).sum(axis=1))
+                key = (int(c), name)
+                prev = acc.get(key, (0.0, 0.0))
+                acc[key] = (prev[0] + float(ll.sum()), prev[1] + float(len(v)))
+        if acc:
+            keys = list(acc)
+            yield pd.DataFrame(
+                {LABEL: np.array([k[0] for k in keys], dtype="int32"), "column_name": [k[1] for k in keys], "ll": [acc[k][0] for k in keys], "n": [acc[k][1] for k in keys]}
+            )
+
+    return long.mapInPandas(partials, "Class int, column_name string, ll double, n double")
+
+
 def fit_modes(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_COLUMNS), label: str = LABEL, bins: int = BINS) -> DataFrame:
     """(Class, column_name, mode, weight, mean, sd, loglik) for every class and continuous column."""
+    spark = df.sparkSession
     long = _long(df, columns, label)
     probs = literal_array([i / bins for i in range(1, bins)])
-    edges = long.groupBy(LABEL, "column_name").agg(F.percentile_approx("value", probs, 10 * bins).alias("_edges"))
-    binned = long.join(edges, [LABEL, "column_name"]).withColumn("bin", bucket_of(F.col("value"), F.col("_edges"), bins - 1))
-    stats = binned.groupBy(LABEL, "column_name", "bin").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count(F.lit(1))).alias("m2")
-    )
-    fitted = stats.groupBy(LABEL, "column_name").applyInPandas(_fit_group, _FIT_SCHEMA).cache()
-    arrays = _modes_arrays(fitted)
-    logp = _log_density(F.col("value"), F.col("modes"))
-    top = F.array_max(logp)
-    lse = top + F.log(F.aggregate(logp, F.lit(0.0), lambda acc, v: acc + F.exp(v - top)))
-    exact = long.join(F.broadcast(arrays), [LABEL, "column_name"]).groupBy(LABEL, "column_name").agg(F.avg(lse).alias("loglik"))
-    single = fitted.groupBy(LABEL, "column_name").agg(F.first("single_mean").alias("sm"), F.first("single_sd").alias("ssd"), F.count(F.lit(1)).alias("k"))
-    single_ll = -F.log(F.col("ssd")) - F.lit(_LOG_SQRT_2PI) - F.lit(0.5)
-    judged = single.join(exact, [LABEL, "column_name"]).withColumn(
-        "use_single", (F.col("k") > 1) & (F.col("ssd") > 0) & (F.col("loglik") < single_ll)
-    ).withColumn("single_ll", single_ll)
-    mixture = fitted.join(judged.filter(~F.col("use_single")), [LABEL, "column_name"]).select(LABEL, "column_name", "mode", "weight", "mean", "sd", "loglik")
-    fallback = judged.filter(F.col("use_single")).select(
-        LABEL, "column_name", F.lit(0).alias("mode"), F.lit(1.0).alias("weight"), F.col("sm").alias("mean"), F.col("ssd").alias("sd"), F.col("single_ll").alias("loglik")
-    )
-    return mixture.unionByName(fallback).orderBy(LABEL, "column_name", "mode")
+    edge_rows = long.groupBy(LABEL, "column_name").agg(F.percentile_approx("value", probs, 10 * bins).alias("_edges")).collect()
+    edges = {(int(r[LABEL]), r["column_name"]): np.asarray(r["_edges"], dtype="float64") for r in edge_rows}
+    sums = _bin_partials(long, edges).groupBy(LABEL, "column_name", "bin").agg(F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
+    mean = F.col("s1") / F.col("n")
+    stats = sums.select(LABEL, "column_name", "bin", "n", mean.alias("mean"), F.greatest(F.col("s2") - F.col("s1") * mean, F.lit(0.0)).alias("m2"))
+    fitted = stats.groupBy(LABEL, "column_name").applyInPandas(_fit_group, _FIT_SCHEMA).toPandas()
+    if fitted.empty:
+        return spark.createDataFrame([], "Class int, column_name string, mode int, weight double, mean double, sd double, loglik double")
+    mixtures = {
+        (int(c), name): (g["weight"].to_numpy(), g["mean"].to_numpy(), g["sd"].to_numpy())
+        for (c, name), g in fitted.sort_values("mode").groupby([LABEL, "column_name"])
+    }
+    ll_rows = _loglik_partials(long, mixtures).groupBy(LABEL, "column_name").agg((F.sum("ll") / F.sum("n")).alias("loglik")).collect()
+    exact = {(int(r[LABEL]), r["column_name"]): r["loglik"] for r in ll_rows}
+    out = []
+    for (c, name), g in fitted.sort_values("mode").groupby([LABEL, "column_name"]):
+        ll = exact.get((int(c), name))
+        sm, ssd = float(g["single_mean"].iloc[0]), float(g["single_sd"].iloc[0])
+        single_ll = -math.log(ssd) - _LOG_SQRT_2PI - 0.5 if ssd > 0 else None
+        if len(g) > 1 and single_ll is not None and ll is not None and ll < single_ll:
+            out.append((int(c), name, 0, 1.0, sm, ssd, single_ll))
+            continue
+        for r in g.itertuples():
+            out.append((int(c), name, int(r.mode), float(r.weight), float(r.mean), float(r.sd), ll))
+    schema = "Class int, column_name string, mode int, weight double, mean double, sd double, loglik double"
+    return spark.createDataFrame(out, schema).orderBy(LABEL, "column_name", "mode")
 
 
 def normalize_by_mode(df: DataFrame, modes: DataFrame, columns: Sequence[str] = tuple(NUMERIC_COLUMNS), key: str = "txn_id", label: str = LABEL) -> DataFrame:
