@@ -168,6 +168,12 @@ def column_shapes_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("run_id", "column_name", "metric", "score")
 
 
+def column_pair_trends_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend score of every shared pair for every run, all runs scored in one plan."""
+    out = Q.column_pair_trends(real_table(spark, data_dir), load_table(spark, data_dir, "synth_txn"), by="run_id")
+    return out.select("run_id", "column_a", "column_b", "metric", "score")
+
+
 def per_class_column_shapes(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN) -> DataFrame:
     """Shape scores computed within each class present on both sides."""
     return Q.per_class_column_shapes(real_table(spark, data_dir), synthetic_run(spark, data_dir, run_id))
