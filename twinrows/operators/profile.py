@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinrows.functions.columns import class_name, clean_missing, col, nan_to_null, safe_ratio
+from twinrows.functions.columns import class_name, col, nan_to_null, safe_ratio
 from twinrows.schemas import FRAUD_LABEL, LABEL, NUMERIC_COLUMNS, SHARED_COLUMNS
 
 REAL = "real"
@@ -240,7 +240,3 @@ def missing_value_profile(
         (F.lit(100.0) * safe_ratio(F.col("n_null"), F.col("n_rows"))).alias("null_pct"),
     ).orderBy("side", F.col("column_name"))
 
-
-def clean_real(df: DataFrame) -> DataFrame:
-    """The real table with NaN turned into NULL in every double column."""
-    return clean_missing(df)

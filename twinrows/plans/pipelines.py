@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -222,21 +223,31 @@ class EvaluationResult:
 
 
 def run_evaluation(real: DataFrame, synthetic: DataFrame) -> EvaluationResult:
-    """Quality report, train-on-synthetic utility and the joint verdict in one row."""
+    """Quality report, train-on-synthetic utility and the joint verdict in one row.
+
+    Column types (label categorical), the per-column and per-pair quality
+    tables and the two classifiers are computed side by side: Spark runs the
+    jobs of the threads concurrently.
+    """
     spark = real.sparkSession
     metadata = M.detect_metadata(clean_missing(real).select(*[col(c) for c in SHARED_COLUMNS]), label_override(spark))
     # The detail tables are computed once and the scores are their means.
     shapes = Q.column_shapes(real, synthetic).cache()
     trends = Q.column_pair_trends(real, synthetic).cache()
-    utility = train_synthetic_test_real(real, synthetic)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        types = pool.submit(M.column_types, metadata)
+        shape_mean = pool.submit(lambda: shapes.agg(F.avg("score")).collect()[0][0])
+        trend_mean = pool.submit(lambda: trends.agg(F.avg("score")).collect()[0][0])
+        utility = train_synthetic_test_real(real, synthetic)
+        if types.result().get(LABEL) != "categorical":
+            raise ValueError("the label column must be categorical")
+        shape_score, trend_score = shape_mean.result(), trend_mean.result()
     m = utility.metrics
     wide = m.groupBy().agg(
         *[F.max(F.when(F.col("model_name") == C.SYNTHETIC_MODEL, F.col(x))).alias(f"synthetic_{x}") for x in ("precision", "recall", "f1")],
         *[F.max(F.when(F.col("model_name") == C.REAL_MODEL, F.col(x))).alias(f"real_{x}") for x in ("precision", "recall", "f1")],
     )
     ret = C.retention_columns(wide)
-    shape_score = shapes.agg(F.avg("score")).collect()[0][0]
-    trend_score = trends.agg(F.avg("score")).collect()[0][0]
     overall = shape_score if trend_score is None else (None if shape_score is None else (shape_score + trend_score) / 2.0)
     q = {"shape_score": shape_score, "trend_score": trend_score, "overall_quality": overall}
     w = wide.collect()[0]
