@@ -21,9 +21,14 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "twinrows") -> SparkSession:
-    """A session with the recommended settings; on a cluster pass the cluster master."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "twinrows", driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings; on a cluster pass the cluster master.
+
+    ``driver_memory`` sizes the JVM heap when this call starts it; in local
+    mode that heap holds every executor thread's work, and the default of 1g
+    leaves too little room for caching and model fitting.
+    """
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
