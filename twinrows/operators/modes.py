@@ -238,14 +238,46 @@ def fit_modes(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_COLUMNS), la
 
 
 def normalize_by_mode(df: DataFrame, modes: DataFrame, columns: Sequence[str] = tuple(NUMERIC_COLUMNS), key: str = "txn_id", label: str = LABEL) -> DataFrame:
-    """(key, Class, column_name, value, mode, offset, decoded) for every labelled row and non-missing value."""
+    """(key, Class, column_name, value, mode, offset, decoded) for every labelled row and non-missing value.
+
+    The mode is the one with the largest weighted density at the value (ties
+    to the lower mode); the fitted modes (at most classes x columns x 10) are
+    shipped with the task and every Arrow batch is scored with numpy.
+    """
+    table = modes.select(LABEL, "column_name", "mode", "weight", "mean", "sd").toPandas()
+    params = {
+        (int(c), name): (g["mode"].to_numpy(dtype="int32"), np.log(g["weight"].to_numpy()) - np.log(g["sd"].to_numpy()), g["mean"].to_numpy(), g["sd"].to_numpy())
+        for (c, name), g in table.sort_values("mode").groupby([LABEL, "column_name"])
+    }
     long = _long(df, columns, label, keep=[key])
-    arrays = F.broadcast(_modes_arrays(modes))
-    joined = long.join(arrays, [LABEL, "column_name"])
-    logp = _log_density(F.col("value"), F.col("modes"))
-    # Largest weighted density; ties go to the lower mode index.
-    best = F.array_max(F.transform(F.arrays_zip(logp.alias("lp"), F.col("modes").alias("m")), lambda z: F.struct(z["lp"].alias("lp"), (-z["m"]["mode"]).alias("neg"), z["m"].alias("m"))))
-    picked = joined.select(key, LABEL, "column_name", "value", best["m"].alias("m"))
-    offset = (F.col("value") - F.col("m.mean")) / (F.lit(4.0) * F.col("m.sd"))
-    out = picked.select(key, LABEL, "column_name", "value", F.col("m.mode").alias("mode"), offset.alias("offset"), F.col("m"))
-    return out.select(key, LABEL, "column_name", "value", "mode", "offset", (F.col("m.mean") + F.lit(4.0) * F.col("m.sd") * F.col("offset")).alias("decoded"))
+
+    def encode(batches):
+        for pdf in batches:
+            parts = []
+            for (c, name), part in pdf.groupby([LABEL, "column_name"], sort=False):
+                fitted = params.get((int(c), name))
+                if fitted is None:
+                    continue
+                ids, base, mu, sd = fitted
+                v = part["value"].to_numpy(dtype="float64")
+                score = base - 0.5 * ((v[:, None] - mu) / sd) ** 2
+                k = score.argmax(axis=1)
+                offset = (v - mu[k]) / (4.0 * sd[k])
+                parts.append(
+                    pd.DataFrame(
+                        {
+                            key: part[key].to_numpy(),
+                            LABEL: part[LABEL].to_numpy(dtype="int32"),
+                            "column_name": name,
+                            "value": v,
+                            "mode": ids[k],
+                            "offset": offset,
+                            "decoded": mu[k] + 4.0 * sd[k] * offset,
+                        }
+                    )
+                )
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    schema = f"`{key}` bigint, Class int, column_name string, value double, mode int, offset double, decoded double"
+    return long.mapInPandas(encode, schema)
