@@ -106,3 +106,22 @@ def test_quality_is_in_unit_interval(spark, sf001):
             assert r[c] is None or 0.0 <= r[c] <= 1.0
     trends = Q.column_pair_trends(jobs.real_table(spark, sf001), jobs.synthetic_run(spark, sf001, 7004))
     assert trends.filter("score < 0 or score > 1").count() == 0
+
+
+def test_denormalize_inverts_normalize(real, modes):
+    encoded = MO.normalize_by_mode(real, modes).withColumnRenamed("value", "original")
+    back = MO.denormalize(encoded.drop("decoded"), modes)
+    bad = back.filter(F.abs(F.col("value") - F.col("original")) > 1e-9 * F.greatest(F.abs("original"), F.lit(1.0)))
+    assert bad.count() == 0 and back.count() == encoded.count()
+
+
+def test_encode_categories_uses_fitted_intervals(spark, real):
+    from twinrows.operators.categories import encode_categories, fit_categories
+
+    fitted = fit_categories(real)
+    coded = encode_categories(real, fitted).cache()
+    assert coded.count() == real.count()
+    assert coded.filter(F.col("entry_mode_index").isNull() | F.col("Class_index").isNull()).count() == 0
+    top = fitted.filter("column_name = 'entry_mode'").orderBy("cum_lo").first()
+    row = coded.filter(F.col("entry_mode").eqNullSafe(F.lit(top["value"]))).select("entry_mode_index", "entry_mode_u").first()
+    assert row["entry_mode_index"] == 0 and abs(row["entry_mode_u"] - (top["cum_lo"] + top["cum_hi"]) / 2) < 1e-12

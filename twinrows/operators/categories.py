@@ -39,3 +39,22 @@ def fit_categories(df: DataFrame, columns: Sequence[str] = tuple(CATEGORICAL_COL
         position.alias("_pos"),
     )
     return out.orderBy(*keys, "_pos", "cum_lo").drop("_pos")
+
+
+def encode_categories(df: DataFrame, fitted: DataFrame, columns: Sequence[str] = tuple(CATEGORICAL_COLUMNS)) -> DataFrame:
+    """Add ``<column>_index`` (position in the fitted order) and ``<column>_u`` (interval midpoint) per column.
+
+    ``fitted`` is the output of :func:`fit_categories` for the same columns;
+    NULL values map to the NULL category and values never fitted get NULLs.
+    Each join is with one column's category table (distinct values only),
+    which AQE broadcasts when it is small.
+    """
+    out = df
+    order = Window.partitionBy("column_name").orderBy("cum_lo")
+    ranked = fitted.select("column_name", "value", "cum_lo", "cum_hi", (F.row_number().over(order) - 1).alias("_index"))
+    for c in columns:
+        table = ranked.filter(F.col("column_name") == c).select(
+            F.col("value").alias("_v"), F.col("_index").cast("int").alias(f"{c}_index"), ((F.col("cum_lo") + F.col("cum_hi")) / 2).alias(f"{c}_u")
+        )
+        out = out.join(table, col(c).cast("string").eqNullSafe(F.col("_v")), "left").drop("_v")
+    return out

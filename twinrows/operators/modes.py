@@ -281,3 +281,14 @@ def normalize_by_mode(df: DataFrame, modes: DataFrame, columns: Sequence[str] =
 
     schema = f"`{key}` bigint, Class int, column_name string, value double, mode int, offset double, decoded double"
     return long.mapInPandas(encode, schema)
+
+
+def denormalize(encoded: DataFrame, modes: DataFrame, label: str = LABEL) -> DataFrame:
+    """Values back from (Class, column_name, mode, offset): mean + 4 * sd * offset of that mode.
+
+    The mode table holds at most classes x columns x 10 rows; the join is
+    left to AQE, which broadcasts it from its runtime size.
+    """
+    params = modes.select(F.col(LABEL).alias("_c"), F.col("column_name").alias("_col"), F.col("mode").alias("_m"), F.col("mean").alias("_mu"), F.col("sd").alias("_sd"))
+    joined = encoded.join(params, (F.col(label) == F.col("_c")) & (F.col("column_name") == F.col("_col")) & (F.col("mode") == F.col("_m")), "left")
+    return joined.withColumn("value", F.col("_mu") + F.lit(4.0) * F.col("_sd") * F.col("offset")).drop("_c", "_col", "_m", "_mu", "_sd")
