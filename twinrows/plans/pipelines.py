@@ -62,7 +62,17 @@ def run_synthesis(spark: SparkSession, real: DataFrame, n: int = 50_000, seed: i
     CopulaSynthesizer.load(spark, f"{out_dir}/model")
     write_table(model.sample(spark, n), f"{out_dir}/synthetic")
     sample = read_table(spark, f"{out_dir}/synthetic", SAMPLE)
-    return SynthesisResult(sample, class_profile, imbalance, metadata, P.class_distribution(sample), P.preview(sample, "synth_id", 5), model)
+    result = SynthesisResult(sample, class_profile, imbalance, metadata, P.class_distribution(sample), P.preview(sample, "synth_id", 5), model)
+    return _materialise(result, ["class_profile", "imbalance", "sample_profile", "preview"])
+
+
+def _materialise(result, fields: list[str]):
+    """Compute and cache the small report tables of a result, so each step is done once."""
+    for name in fields:
+        table = getattr(result, name).cache()
+        table.count()
+        setattr(result, name, table)
+    return result
 
 
 def sample_in_batches(spark: SparkSession, model: CopulaSynthesizer, n: int, out_dir: str, batch_rows: int = 100_000, max_batches: int | None = None) -> DataFrame:
@@ -210,7 +220,8 @@ def train_synthetic_test_real(real: DataFrame, synthetic: DataFrame) -> UtilityR
             empty = empty.withColumn(c, F.lit(None).cast("double"))
         scored = scored.unionByName(empty)
     order = F.when(F.col("model_name") == C.SYNTHETIC_MODEL, 0).otherwise(1)
-    return UtilityResult(scored.orderBy(order), predictions, SP.split_summary(synthetic, split), C.confusion_matrix(predictions))
+    result = UtilityResult(scored.orderBy(order), predictions, SP.split_summary(synthetic, split), C.confusion_matrix(predictions))
+    return _materialise(result, ["metrics", "split_sizes", "confusion"])
 
 
 @dataclass
@@ -366,4 +377,4 @@ def run_comparison(real: DataFrame, synthetic: DataFrame, out_dir: str, k: int =
     gap = P.positive_rate_gap(real, synthetic)
     summary = P.compare_summary(real, synthetic)
     write_csv_table(summary.coalesce(1), f"{base}/summary")
-    return ComparisonResult(summary, chosen, densities, classes, gap)
+    return _materialise(ComparisonResult(summary, chosen, densities, classes, gap), ["summary", "chosen", "rate_gap"])
