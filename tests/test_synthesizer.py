@@ -106,6 +106,16 @@ def test_incremental_sampling_resumes(spark, model, tmp_path):
     assert final.exceptAll(whole).count() == 0 and whole.exceptAll(final).count() == 0
 
 
+def test_commit_log_lists_batches_and_guards_the_sample(spark, model, tmp_path):
+    from twinrows.plans.pipelines import committed_log
+
+    out = str(tmp_path / "logged")
+    sample_in_batches(spark, model, 1500, out, batch_rows=500, max_batches=2)
+    assert [(r["start"], r["stop"]) for r in committed_log(spark, out).collect()] == [(0, 500), (500, 1000)]
+    with pytest.raises(ValueError):
+        sample_in_batches(spark, model, 1500, out, batch_rows=700)
+
+
 def test_rebalance_counts(spark, sf001, real):
     out = jobs.rebalance_training(spark, sf001, ratio=0.5)
     counts = {(r[0], r[1]): r[2] for r in out.groupBy("source", "Class").count().collect()}
