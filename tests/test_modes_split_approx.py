@@ -125,3 +125,15 @@ def test_encode_categories_uses_fitted_intervals(spark, real):
     top = fitted.filter("column_name = 'entry_mode'").orderBy("cum_lo").first()
     row = coded.filter(F.col("entry_mode").eqNullSafe(F.lit(top["value"]))).select("entry_mode_index", "entry_mode_u").first()
     assert row["entry_mode_index"] == 0 and abs(row["entry_mode_u"] - (top["cum_lo"] + top["cum_hi"]) / 2) < 1e-12
+
+
+def test_unseen_category_encodes_as_null(spark, real):
+    from twinrows.operators.categories import encode_categories, fit_categories
+
+    fitted = fit_categories(real)
+    # Made-up rows for the test: one known entry mode, one never seen when fitting.
+    rows = spark.createDataFrame([("chip", 0), ("teleport", 1)], "entry_mode string, Class int")
+    coded = {r["entry_mode"]: r for r in encode_categories(rows, fitted).collect()}
+    assert coded["chip"]["entry_mode_index"] is not None
+    assert coded["teleport"]["entry_mode_index"] is None and coded["teleport"]["entry_mode_u"] is None
+    assert coded["teleport"]["Class_index"] is not None
