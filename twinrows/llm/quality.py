@@ -9,12 +9,12 @@ their similarity as weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinrows.llm import byte_words
@@ -118,28 +118,21 @@ def fit(documents: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_
     return fit_counts(counts, rows["quality"].to_numpy())
 
 
-def score(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1; higher: better text) of every row of ``documents(doc_id, text)``.
+def scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:
+    """A function from a text column to its score (0 to 1; higher: better text). A null or empty text scores 0."""
+    shared = spark.sparkContext.broadcast(tuple(model))
 
-    A null text counts as empty, and an empty one scores 0. Repeated rows stay;
-    other columns are ignored.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         voters = QualityModel(*shared.value)
-        for batch in batches:
-            for block in byte_words.blocks(batch.column(1)):
-                scores = voters.scores(term_counts(block))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(scores)), pa.array(scores)], names=["doc_id", "score"])
+        return pa.array(np.concatenate([np.zeros(0), *(voters.scores(term_counts(block)) for block in byte_words.blocks(texts))]))
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
+    return lambda text: score(text.cast("string"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of the whole ``documents`` table, learned from three quarters of its labels; the rest is held out."""
     documents = read(spark, data_dir, "documents")
     model = fit(documents, read(spark, data_dir, "labels").where(in_training_part()))
-    return score(documents, model).select(
-        "doc_id", F.coalesce(~in_training_part(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted")
-    )
+    scored = documents.select("doc_id", F.coalesce(~in_training_part(), F.lit(False)).alias("held_out"), scorer(spark, model)(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))

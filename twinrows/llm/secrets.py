@@ -12,12 +12,12 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinrows.llm.tables import read
@@ -31,7 +31,6 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0
 
 BEFORE, WINDOW, STEP = 20, 64, 36
 WIDTH, EMBEDDED, FILTERS = 5, 8, 24
-FINDINGS_SCHEMA = "doc_id long, findings array<struct<kind:string,start:long,end:long>>"
 
 
 class Finding(NamedTuple):
@@ -220,14 +219,33 @@ def scan(documents: DataFrame, network: SecretNetwork | None = None) -> DataFram
     """
     network = network or SecretNetwork().fit(example_findings())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<struct<kind:string,start:long,end:long>>")
+    def find(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
-            spans = text_spans([text.as_py() or "" for text in batch.column(1)], network)
-            rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found] for found in spans]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], names=["doc_id", "findings"])
+        spans = text_spans([text.as_py() or "" for text in texts], network)
+        return pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found] for found in spans], kind)
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, FINDINGS_SCHEMA)
+    return documents.select(F.col("doc_id").cast("long"), find(F.col("text").cast("string")).alias("findings"))
+
+
+def hider(network: SecretNetwork | None = None, mark: str = "[secret]") -> Callable[[Column], Column]:
+    """A function from a text column to the same texts with ``mark`` in place of every secret. Null stays null."""
+    network = network or SecretNetwork().fit(example_findings())
+
+    @F.arrow_udf("string")
+    def hide(texts: pa.Array) -> pa.Array:
+        texts = texts.to_pylist()
+        out = []
+        for text, spans in zip(texts, text_spans([text or "" for text in texts], network)):
+            parts, done = [], 0
+            for start, _, end in spans:
+                if start >= done:
+                    parts += [text[done:start], mark]
+                done = max(done, end)
+            out.append("".join([*parts, text[done:]]) if spans else text)
+        return pa.array(out, pa.string())
+
+    return lambda text: hide(text.cast("string"))
 
 
 def report(findings: DataFrame) -> DataFrame:
