@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from twinrows.llm import byte_words
 from twinrows.llm.components import connected_components
-from twinrows.llm.tables import read, stored
+from twinrows.llm.tables import broadcast_if_small, read, stored
 
-HASHES = 128
+HASHES = 512
 BANDS, ROWS = 25, 5
 BITS = 2
 PACKED = HASHES * BITS // 64
@@ -112,7 +112,7 @@ def _least_estimate(similarity: float) -> float:
 
 def _linked(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    ids = broadcast_if_small(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared"))
     sets = documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_sets, "id long, shingles array<long>")
     sets = stored(sets, "shingle-sets")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
@@ -132,7 +132,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     the same answer.
 
     Texts with equal sets are one class, and only its smallest id goes on. In
-    a band's bucket every member is first compared with the smallest one, so a
+    a band's bucket every member is first compared with the one that meets most
+    others over all bands, which is the text that the rest are copies of. So a
     bucket of n near copies costs n comparisons. Buckets that then still hold
     several components have the members outside their largest component
     compared with all others, so no link between candidates is lost.
@@ -148,8 +149,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     least = _least_estimate(percent / 100)
     keys = firsts.select("doc_id", F.explode("bands").alias("key"))
 
-    centres = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    stars = keys.join(centres, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(keys.join(shared, "key"), "buckets")
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("b"))
+    stars = members.join(centres, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     left, right = firsts.select("doc_id", *_BITS).alias("l"), firsts.select("doc_id", *_BITS).alias("r")
     close = estimated_similarity([F.col(f"l.{c}") for c in _BITS], [F.col(f"r.{c}") for c in _BITS]) >= least
     stars = stars.join(left, F.col("a") == F.col("l.doc_id")).join(right, F.col("b") == F.col("r.doc_id")).where(close).select("a", "b")
@@ -157,7 +161,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     found = connected_components(links)
 
     # Buckets whose members are not yet all in one component.
-    members = keys.join(centres.select("key"), "key").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    members = members.select("key", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     members = members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     sizes = members.groupBy("key", "component_id").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max_by("component_id", F.struct("n", "component_id")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")

@@ -25,6 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df``, a stored table of a few numbers a row, marked for broadcasting unless it has more than ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def in_training_part(doc_id: str = "doc_id"):
     """True for documents that models may learn labels from; the other quarter is held out."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 != 2
