@@ -4,10 +4,11 @@ import math
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from twinrows.operators.metadata import detect_metadata
 from twinrows.plans import jobs
-from twinrows.sources import load_table, read_csv_table, write_csv_table
+from twinrows.sources import load_table, read_csv_table, table_shape, write_csv_table
 
 
 def test_missing_table_is_an_error(spark, tmp_path):
@@ -62,3 +63,20 @@ def test_overrides_latest_wins(spark, sf001):
     got = {r["column_name"]: r for r in jobs.detect_metadata(spark, sf001).collect()}
     assert (got["Class"]["sdtype"], got["Class"]["role"]) == ("categorical", "label")
     assert got["txn_id"]["role"] == "key"
+
+
+def test_missing_columns_raise_and_stored_columns_count(spark, sf0001, tmp_path):
+    table = spark.read.parquet(f"{sf0001}/card_txn.parquet").limit(5)
+    table.drop("V3").write.parquet(f"{tmp_path}/card_txn.parquet")
+    with pytest.raises(ValueError, match="V3"):
+        load_table(spark, str(tmp_path), "card_txn")
+    table.withColumn("extra", F.lit(1)).write.parquet(f"{tmp_path}/more/card_txn.parquet")
+    assert table_shape(spark.read.parquet(f"{tmp_path}/more/card_txn.parquet"), "card_txn").first()["n_columns"] == len(table.columns) + 1
+
+
+def test_csv_keeps_strings_that_look_like_the_null_marker(spark, tmp_path):
+    rows = [("\\N",), ("\\\\N",), ("N",), (None,), ("",), ("a\\N",)]
+    table = spark.createDataFrame(rows, "s string")
+    write_csv_table(table.coalesce(1), f"{tmp_path}/t")
+    back = read_csv_table(spark, f"{tmp_path}/t", table.schema)
+    assert sorted(back.collect(), key=str) == sorted(table.collect(), key=str)

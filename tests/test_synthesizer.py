@@ -130,3 +130,16 @@ def test_exact_quotas():
     assert exact_quotas([2902, 9], 50_000) == [49845, 155]
     assert sum(exact_quotas([1, 1, 1], 10)) == 10
     assert exact_quotas([1, 1, 1], 10) == [4, 3, 3]
+
+
+def test_the_same_rows_give_the_same_sample_under_any_partitioning(spark, real, model):
+    expected = [tuple(r) for r in model.sample(spark, 300).orderBy("synth_id").collect()]
+    for other in (real.repartition(7), real.orderBy(F.desc("Amount")).coalesce(3)):
+        again = CopulaSynthesizer(seed=11).fit(other)
+        assert [tuple(r) for r in again.sample(spark, 300).orderBy("synth_id").collect()] == expected
+
+
+def test_rare_class_values_are_not_copies(spark, real, model):
+    fraud = {r[0] for r in real.where("Class = 1").select("V1").collect()}
+    drawn = [r[0] for r in model.sample_conditions(spark, {1: 500}).select("V1").collect()]
+    assert sum(v in fraud for v in drawn) < 50

@@ -120,7 +120,7 @@ def pair_sides(real: DataFrame, synth: DataFrame, by: str | None = None, match:
         raise ValueError(f"more than {MAX_GROUPS} groups in {by!r}; score them in slices")
     synth_g = synth.withColumn(G, col(by).cast("long"))
     if match:
-        r_groups = {r[0] for r in real.select(col(by)).filter(col(by).isNotNull()).distinct().limit(MAX_GROUPS + 1).collect()}
+        r_groups = {r[0] for r in real.select(col(by)).filter(col(by).isin(s_groups)).distinct().collect()}
         groups = sorted(g for g in s_groups if g in r_groups)
         keep = [int(g) for g in groups]
         real_g = real.withColumn(G, col(by).cast("long")).filter(F.col(G).isin(*keep)) if keep else real.withColumn(G, F.lit(None).cast("long")).filter(F.lit(False))

@@ -26,7 +26,7 @@ from twinrows.operators.modes import normalize_by_mode as _normalize_by_mode
 from twinrows.operators.synthesizer import CopulaSynthesizer
 from twinrows.schemas import LABEL, SHARED_COLUMNS, SYNTH_TXN
 from twinrows.session import scratch_path
-from twinrows.sources import load_table, read_csv_table, table_shape, write_csv_table
+from twinrows.sources import load_table, read_csv_table, read_table, table_path, table_shape, write_csv_table
 
 DEFAULT_RUN = 7001
 DEFAULT_SEED = 42
@@ -51,8 +51,12 @@ def fitted_synthesizer(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 
 def load_real_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of the real and synthetic tables, read by declared schemas."""
-    return table_shape(real_table(spark, data_dir), "card_txn").unionByName(table_shape(load_table(spark, data_dir, "synth_txn"), "synth_txn"))
+    """Row and column counts of the real and synthetic tables as stored, after checking them against the declared schemas."""
+    shapes = []
+    for name in ("card_txn", "synth_txn"):
+        load_table(spark, data_dir, name)
+        shapes.append(table_shape(read_table(spark, table_path(data_dir, name)), name))
+    return shapes[0].unionByName(shapes[1])
 
 
 def write_synthetic_csv(spark: SparkSession, data_dir: str, run_id: int = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:

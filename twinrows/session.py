@@ -42,8 +42,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a folder every executor can reach and it is
-    used as is. Only when the session has none (a local test run) is a fresh
-    scratch folder taken.
+    used as is. Only in local mode, when the session has none, is a fresh scratch
+    folder taken; on a cluster that would be a different folder on every machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="twinrows-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

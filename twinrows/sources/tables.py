@@ -20,8 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a table with a declared schema; raises if the path does not exist."""
+    """Read a table with a declared schema; raises if the path or a declared column does not exist."""
     reader = spark.read.format(fmt)
+    if schema is not None and fmt == "parquet":
+        missing = set(schema.names) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
@@ -58,9 +62,16 @@ _CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""', "quoteAll": "false"}
 _CSV_READ = {**_CSV_COMMON, "emptyValue": "", "multiLine": "true"}
 
 
+def _replaced_in_strings(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    return df.select(*[F.regexp_replace(f"`{f.name}`", pattern, by).alias(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`") for f in df.schema])
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder (no index column), replacing any old content."""
-    writer = df.write.mode("overwrite")
+    """Write a headed CSV folder (no index column), replacing any old content.
+
+    A string that reads like the NULL marker gets one backslash more.
+    """
+    writer = _replaced_in_strings(df, r"^(\\+)N$", r"\\$1N").write.mode("overwrite")
     for key, value in _CSV_WRITE.items():
         writer = writer.option(key, value)
     writer.csv(path)
@@ -71,7 +82,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     reader = spark.read.schema(schema)
     for key, value in _CSV_READ.items():
         reader = reader.option(key, value)
-    return reader.option("mode", "FAILFAST").csv(path)
+    return _replaced_in_strings(reader.option("mode", "FAILFAST").csv(path), r"^\\(\\+)N$", "$1N")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
