@@ -165,11 +165,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     members = members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     sizes = members.groupBy("key", "component_id").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max_by("component_id", F.struct("n", "component_id")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    split = stored(members.join(largest.drop("parts"), "key").join(firsts.drop("bands"), "doc_id"), "split-buckets")
+    split = stored(members.join(largest.drop("parts"), "key").join(firsts, "doc_id"), "split-buckets")
     outside, all_of = split.where("component_id <> largest").alias("l"), split.alias("r")
     apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.component_id") != F.col("r.component_id"))
     once = (F.col("r.component_id") == F.col("r.largest")) | (F.col("l.doc_id") > F.col("r.doc_id"))
-    rest = outside.join(all_of, apart & once & close).select(F.greatest("l.doc_id", "r.doc_id").alias("a"), F.least("l.doc_id", "r.doc_id").alias("b")).distinct()
+    # Two texts that share several buckets meet in the first of these only.
+    first = F.array_min(F.array_intersect("l.bands", "r.bands")) == F.col("l.key")
+    rest = outside.join(all_of, apart & once & close & first).select(F.greatest("l.doc_id", "r.doc_id").alias("a"), F.least("l.doc_id", "r.doc_id").alias("b")).distinct()
     more = _linked(stored(rest, "candidates"), named, percent)
     found = connected_components(stored(links.union(more), "similar"))
 
