@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinrows.operators import quality as Q
 from twinrows.operators.synthesizer import CopulaSynthesizer, exact_quotas
 from twinrows.plans import jobs
-from twinrows.plans.pipelines import sample_in_batches
+from twinrows.plans.pipelines import sample_in_batches, saved_synthesizer
 from twinrows.schemas import NUMERIC_COLUMNS
 
 
@@ -143,3 +143,35 @@ def test_rare_class_values_are_not_copies(spark, real, model):
     fraud = {r[0] for r in real.where("Class = 1").select("V1").collect()}
     drawn = [r[0] for r in model.sample_conditions(spark, {1: 500}).select("V1").collect()]
     assert sum(v in fraud for v in drawn) < 50
+
+
+def test_rows_between_bounds_however_rare(spark, real, model):
+    heap = model.sample_between(spark, "Amount", 1.0, 1.0, 300).cache()
+    assert heap.count() == 300 and heap.where("Amount = 1.0").count() == 300
+    most = real.where("Class = 0").agg(F.max("Amount")).collect()[0][0]
+    rare = model.sample_between(spark, "Amount", most, None, 50, label=0).cache()
+    assert rare.count() == 50 and rare.where(F.col("Amount") == most).count() == 50
+    assert {r[0] for r in rare.select("Class").distinct().collect()} == {0}
+    open_ended = model.sample_between(spark, "Amount", 20.005, 50.0, 2000).cache()
+    assert open_ended.where("Amount > 20.005 and Amount <= 50 and Amount = round(Amount, 2)").count() == 2000
+    assert open_ended.select("Amount").distinct().count() > 500
+
+
+def test_requests_return_the_rows_they_ask_for(spark, sf001):
+    rows = jobs.sample_request_rows(spark, sf001).cache()
+    outcomes = {r["request_id"]: r["n_rows"] for r in jobs.run_sample_requests(spark, sf001).collect()}
+    got = {r[0]: r[1] for r in rows.groupBy("request_id").count().collect()}
+    assert got == {k: n for k, n in outcomes.items() if n}
+    asked = spark.read.parquet(f"{sf001}/sample_requests.parquet").select("request_id", "class_label", "amount_min", "amount_max")
+    met = "(class_label is null or Class = class_label) and (amount_min is null or Amount >= amount_min) and (amount_max is null or Amount <= amount_max)"
+    assert rows.join(asked, "request_id").where(f"not coalesce({met}, false)").count() == 0
+
+
+def test_a_restart_samples_from_the_saved_model(spark, real, sf0001, tmp_path):
+    out = str(tmp_path / "batches")
+    saved_synthesizer(spark, f"{out}/model", real, 42)
+    rows = jobs.incremental_sampling(spark, sf0001, n=300, batch_rows=200, out_dir=out)
+    whole = CopulaSynthesizer.load(spark, f"{out}/model").sample(spark, 300)
+    assert rows.exceptAll(whole).count() == 0 and rows.count() == 300
+    with pytest.raises(ValueError):
+        saved_synthesizer(spark, f"{out}/model", real, 7)

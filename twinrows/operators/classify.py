@@ -3,7 +3,7 @@
 The learner is MLlib's gradient-boosted trees (100 trees, depth 6, step 0.1,
 logistic loss, seed 42), fraud rows weighted by the legitimate-to-fraud ratio
 of the training rows. Missing numbers are imputed with training medians and
-the entry mode is indexed with an extra bucket for NULL and unseen values,
+the entry mode becomes its frequency rank, with NULL and unseen values last,
 both fitted on the training rows only.
 
 Metrics are aggregates over (actual, predicted) counts; a zero denominator
@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,12 @@ def _features(df: DataFrame, numeric: Sequence[str], category: str, label: str)
     return cleaned
 
 
+def has_both_classes(rows: DataFrame, label: str = LABEL) -> bool:
+    """Whether the labelled rows hold more than one class."""
+    least, most = rows.agg(F.min(col(label)), F.max(col(label))).collect()[0]
+    return least != most
+
+
 def train_classifier(
     train: DataFrame,
     label: str = LABEL,
@@ -46,15 +52,16 @@ def train_classifier(
 ) -> PipelineModel:
     """Fit the weighted boosted-tree classifier; one-class training data is an error."""
     labelled = train.filter(col(label).isNotNull())
-    classes = [r[0] for r in labelled.select(col(label)).distinct().limit(3).collect()]
-    if len(classes) < 2:
+    if not has_both_classes(labelled, label):
         raise ValueError("training rows hold a single class; a classifier needs both")
     data = with_class_weights(_features(labelled, numeric, category, label), "_label", "_w")
     imputed = [f"_imp_{i}" for i in range(len(numeric))]
     stages = [
         Imputer(inputCols=list(numeric), outputCols=imputed, strategy="median"),
         StringIndexer(inputCol="_cat", outputCol="_cat_idx", handleInvalid="keep", stringOrderType="frequencyDesc"),
-        VectorAssembler(inputCols=imputed + ["_cat_idx"], outputCol="_features", handleInvalid="keep"),
+        # A sum carries no category metadata, so the trees split ranks like any number, however many there are.
+        SQLTransformer(statement="SELECT *, _cat_idx + 0D AS _cat_rank FROM __THIS__"),
+        VectorAssembler(inputCols=imputed + ["_cat_rank"], outputCol="_features", handleInvalid="keep"),
         GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_w", **(params or GBT_PARAMS)),
     ]
     return Pipeline(stages=stages).fit(data)
@@ -74,7 +81,7 @@ def predict(model: PipelineModel, rows: DataFrame, key: str = "txn_id", label: s
 
 
 def fit_many(trainings: dict, **kwargs) -> dict:
-    """Fit several classifiers concurrently (Spark runs their jobs side by side)."""
+    """Fit several classifiers concurrently (Spark runs their jobs side by side); None for rows of a single class."""
     if not trainings:
         return {}
     with ThreadPoolExecutor(max_workers=min(4, len(trainings))) as pool:
@@ -83,10 +90,7 @@ def fit_many(trainings: dict, **kwargs) -> dict:
 
 
 def _fit_or_none(df: DataFrame, kwargs: dict):
-    try:
-        return train_classifier(df, **kwargs)
-    except ValueError:
-        return None
+    return train_classifier(df, **kwargs) if has_both_classes(df, kwargs.get("label", LABEL)) else None
 
 
 # ---------------------------------------------------------------- metrics

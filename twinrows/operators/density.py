@@ -34,7 +34,6 @@ HISTOGRAM_MAX_DISTINCT = 10
 # Pre-binning for the approximate kernel density: bins at most a quarter bandwidth wide.
 APPROX_BINS_PER_BANDWIDTH = 4
 APPROX_MIN_BINS = 256
-APPROX_MAX_BINS = 1 << 16
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
@@ -139,10 +138,8 @@ def approx_kernel_density(real: DataFrame, synth: DataFrame, columns: Sequence[s
     """Kernel density on the same grid from pre-binned values (each bin at its mean)."""
     values = long_values(real, synth, columns)
     grid = broadcast_bounded(_kde_grid(_side_stats(values, len(columns)), points), 2 * len(columns))
-    n_bins = F.least(
-        F.lit(APPROX_MAX_BINS),
-        F.greatest(F.lit(APPROX_MIN_BINS), F.ceil(F.lit(float(APPROX_BINS_PER_BANDWIDTH)) * (F.col("vmax") - F.col("vmin")) / F.col("h"))),
-    )
+    # Only bins that hold values become rows, so their number needs no upper limit.
+    n_bins = F.greatest(F.lit(APPROX_MIN_BINS), F.ceil(F.lit(float(APPROX_BINS_PER_BANDWIDTH)) * (F.col("vmax") - F.col("vmin")) / F.col("h")))
     sized = grid.withColumn("bins", n_bins).withColumn("bw", (F.col("vmax") - F.col("vmin")) / F.col("bins"))
     binned = values.join(sized.select("side", "column_name", "vmin", "bw", "bins"), ["side", "column_name"]).select(
         "side",

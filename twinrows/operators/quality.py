@@ -35,13 +35,10 @@ from twinrows.functions.columns import (
     nan_to_null,
     unordered_pairs,
 )
-from twinrows.plans.layout import running_sums
+from twinrows.plans.layout import broadcast_bounded, value_bin
 from twinrows.schemas import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS
 
 G = "_g"
-# Largest number of synthetic groups scored in one plan; the real side's
-# summaries are repeated once per group, so this bounds that repetition.
-MAX_GROUPS = 10_000
 CONTINGENCY_BINS = 10
 
 
@@ -88,13 +85,10 @@ class Pairing:
             return real_stats
         return real_stats.withColumn(G, F.explode(literal_array([int(g) for g in self.groups]).cast("array<bigint>")))
 
-    def grid(self, **lists: Sequence) -> DataFrame:
-        """Every group crossed with the given small lists, as a JVM-side literal table."""
-        names = list(lists)
-        rows = [(g,) for g in self.groups]
-        for n in names:
-            rows = [r + (v,) for r in rows for v in lists[n]]
-        return literal_table(self.spark, [G] + names, rows, {G: "long"})
+    def grid(self, names: Sequence[str] = (), rows: Sequence[tuple] = ((),), types: dict | None = None) -> DataFrame:
+        """Every group crossed with a small table of literal rows."""
+        table = literal_table(self.spark, names, rows, types) if names else self.spark.range(1).select()
+        return table.select(F.explode(literal_array([int(g) for g in self.groups]).cast("array<bigint>")).alias(G), *names)
 
     def finish(self, df: DataFrame) -> DataFrame:
         """Rename the group id back to the grouping column, or drop it."""
@@ -115,9 +109,7 @@ def pair_sides(real: DataFrame, synth: DataFrame, by: str | None = None, match:
     """
     if by is None:
         return Pairing(real.withColumn(G, F.lit(0).cast("long")), synth.withColumn(G, F.lit(0).cast("long")), [0], None, False)
-    s_groups = [r[0] for r in synth.select(col(by)).filter(col(by).isNotNull()).distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(s_groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups in {by!r}; score them in slices")
+    s_groups = [r[0] for r in synth.select(col(by)).filter(col(by).isNotNull()).distinct().collect()]
     synth_g = synth.withColumn(G, col(by).cast("long"))
     if match:
         r_groups = {r[0] for r in real.select(col(by)).filter(col(by).isin(s_groups)).distinct().collect()}
@@ -189,30 +181,33 @@ def ks_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMNS)) -> Da
     real_counts = numeric_counts(p.real, columns).select(rg.alias("_rg"), F.lit(None).cast("long").alias(G), "column_name", "value", F.col("n").cast("double").alias("n_r"), F.lit(0.0).alias("n_s"))
     synth_counts = p.synth_stat("num", lambda df: numeric_counts(df, columns))
     synth_points = synth_counts.select(rg.alias("_rg"), G, "column_name", "value", F.lit(0.0).alias("n_r"), F.col("n").cast("double").alias("n_s"))
-    # Real rows <= v at every point, per real partition and column: real
-    # points sort before synthetic ones at the same value, and the last real
-    # point seen gives the real count at exactly v.
-    ordered = real_counts.unionByName(synth_points).withColumn("_syn", F.col(G).isNotNull())
-    last_real = F.struct(F.col("value").alias("v"), F.col("n_r").alias("n"))
-
-    def real_at_value(w):
-        seen = F.last(F.when(~F.col("_syn"), last_real), ignorenulls=True).over(w)
-        return F.when(seen["v"] == F.col("value"), seen["n"]).otherwise(F.lit(0.0))
-
-    real_cum = running_sums(ordered, ["_rg", "column_name"], ["value", "_syn", G], ["n_r"], also={"n_r_at": real_at_value})
-    # n_r_cum counts real rows up to the real row at v; synthetic rows sort after it, so it is F_r(v) * N_r there.
-    synth_rows = real_cum.filter(F.col(G).isNotNull()).select(
-        G, "_rg", "column_name", "value", "n_s", F.col("n_r_cum").alias("le"), (F.col("n_r_cum") - F.col("n_r_at")).alias("lt"), F.col("n_r_total").alias("tot_r")
+    # Real points sort before synthetic ones at the same value. Every count
+    # first starts at the bin's lower end, so each task sorts single bins.
+    points = real_counts.unionByName(synth_points).withColumn("_syn", F.col(G).isNotNull()).withColumn("_bin", value_bin(F.col("value")))
+    in_order = Window.partitionBy("_rg", "column_name", "_bin").orderBy("value", "_syn", G).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_real = F.last(F.when(~F.col("_syn"), F.struct(F.col("value").alias("v"), F.col("n_r").alias("n"))), ignorenulls=True).over(in_order)
+    own = Window.partitionBy("_rg", "column_name", "_bin", G).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.withColumn("le", F.sum("n_r").over(in_order)).withColumn("_last", last_real).withColumn("upto", F.sum("n_s").over(own))
+    less = F.col("le") - F.when(F.col("_last.v") == F.col("value"), F.col("_last.n")).otherwise(F.lit(0.0))
+    tot_r = real_counts.groupBy("_rg", "column_name").agg(F.sum("n_r").alias("tot_r"))
+    tot_s = synth_points.groupBy(G, "column_name").agg(F.sum("n_s").alias("tot_s"))
+    totals = tot_s.withColumn("_rg", rg).join(tot_r, ["_rg", "column_name"]).select(G, "column_name", "tot_r", "tot_s")
+    # The gap at a point is the gap at its bin's lower end plus a part from
+    # within the bin, so the extremes of that part are all a bin has to keep.
+    points = points.join(broadcast_bounded(totals, len(p.groups) * len(columns)), [G, "column_name"], "left")
+    after = F.col("le") / F.col("tot_r") - F.col("upto") / F.col("tot_s")
+    before = less / F.col("tot_r") - (F.col("upto") - F.col("n_s")) / F.col("tot_s")
+    bins = points.groupBy("_rg", G, "column_name", "_bin").agg(
+        F.sum("n_r").alias("n_r"), F.sum("n_s").alias("n_s"), F.max(F.greatest(after, before)).alias("high"), F.min(F.least(after, before)).alias("low"),
+        F.max("tot_r").alias("tot_r"), F.max("tot_s").alias("tot_s"),
     )
-    syn_cum = running_sums(synth_rows, [G, "column_name"], "value", ["n_s"])
-    fr_le = F.try_divide(F.col("le"), F.col("tot_r"))
-    fr_lt = F.try_divide(F.col("lt"), F.col("tot_r"))
-    fs = F.try_divide(F.col("n_s_cum"), F.col("n_s_total"))
-    fs_prev = F.try_divide(F.col("n_s_cum") - F.col("n_s"), F.col("n_s_total"))
-    gap = F.greatest(F.abs(fr_le - fs), F.abs(fr_lt - fs_prev))
-    dist = syn_cum.groupBy(G, "column_name").agg(F.max(gap).alias("d"), F.max("tot_r").alias("tot_r"), F.max("n_s_total").alias("tot_s"))
+    lower_r = Window.partitionBy("_rg", "column_name").orderBy("_bin").rangeBetween(Window.unboundedPreceding, -1)
+    lower_s = Window.partitionBy("_rg", "column_name", G).orderBy("_bin").rangeBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("n_r").over(lower_r), F.lit(0.0)) / F.col("tot_r") - F.coalesce(F.sum("n_s").over(lower_s), F.lit(0.0)) / F.col("tot_s")
+    gap = F.greatest(F.abs(F.col("start") + F.col("high")), F.abs(F.col("start") + F.col("low")))
+    dist = bins.withColumn("start", start).filter(F.col(G).isNotNull()).groupBy(G, "column_name").agg(F.max(gap).alias("d"), F.max("tot_r").alias("tot_r"), F.max("tot_s").alias("tot_s"))
     score = F.when((F.col("tot_r") > 0) & (F.col("tot_s") > 0), F.lit(1.0) - F.col("d"))
-    grid = p.grid(column_name=columns)
+    grid = p.grid(["column_name"], [(c,) for c in columns])
     return grid.join(dist, [G, "column_name"], "left").select(G, "column_name", F.lit("ks_complement").alias("metric"), score.alias("score"))
 
 
@@ -236,7 +231,7 @@ def tv_scores(p: Pairing, columns: Sequence[str] = tuple(CATEGORICAL_COLUMNS)) -
     )
     dist = per_value.groupBy(G, "column_name").agg(F.sum("diff").alias("tv"), F.max("N_r").alias("N_r"), F.max("N_s").alias("N_s"))
     score = F.when((F.col("N_r") > 0) & (F.col("N_s") > 0), F.lit(1.0) - F.lit(0.5) * F.col("tv"))
-    grid = p.grid(column_name=columns)
+    grid = p.grid(["column_name"], [(c,) for c in columns])
     return grid.join(dist, [G, "column_name"], "left").select(G, "column_name", F.lit("tv_complement").alias("metric"), score.alias("score"))
 
 
@@ -333,7 +328,7 @@ def correlation_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMN
     r_syn = correlations_from_sums(p.synth_stat("gram", lambda df: summed_gram(df, columns, shift))).withColumnRenamed("r", "synth_corr")
     pairs = unordered_pairs(range(len(columns)))
     names = literal_array(columns)
-    grid = literal_table(p.spark, [G, "i", "j"], [(g, a, b) for g in p.groups for a, b in pairs], {G: "long", "i": "int", "j": "int"})
+    grid = p.grid(["i", "j"], pairs, {"i": "int", "j": "int"})
     joined = grid.join(r_real, [G, "i", "j"], "left").join(r_syn, [G, "i", "j"], "left")
     score = F.lit(1.0) - F.abs(F.col("real_corr") - F.col("synth_corr")) / F.lit(2.0)
     return joined.select(
@@ -448,9 +443,7 @@ def contingency_scores(
     )
     dist = per_cell.groupBy(G, "pair").agg(F.sum("diff").alias("tv"), F.max("has_r").alias("has_r"), F.max("has_s").alias("has_s"))
     score = F.when((F.col("has_r") == 1) & (F.col("has_s") == 1), F.lit(1.0) - F.lit(0.5) * F.col("tv"))
-    grid = literal_table(
-        p.spark, [G, "pair", "column_a", "column_b"], [(g, k, a, b) for g in p.groups for k, (a, b) in enumerate(pairs)], {G: "long", "pair": "int"}
-    )
+    grid = p.grid(["pair", "column_a", "column_b"], [(k, a, b) for k, (a, b) in enumerate(pairs)], {"pair": "int"})
     return grid.join(dist, [G, "pair"], "left").select(
         G, "column_a", "column_b", F.lit("contingency_similarity").alias("metric"), score.alias("score"), "pair"
     )
@@ -630,7 +623,7 @@ def approx_ks_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMNS)
     )
     dist = evals.groupBy(G, "column_name").agg(F.max(F.abs(F.col("fr") - F.col("fs"))).alias("d"), F.max("ok").alias("ok"))
     score = F.when(F.col("ok") == 1, F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - F.col("d"))))
-    grid = p.grid(column_name=columns)
+    grid = p.grid(["column_name"], [(c,) for c in columns])
     return grid.join(dist, [G, "column_name"], "left").select(G, "column_name", F.lit("ks_complement").alias("metric"), score.alias("score"))
 
 

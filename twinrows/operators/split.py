@@ -1,25 +1,24 @@
 """Seeded, stratified train/test split with exact per-class quotas, and class weights.
 
 Rows are ranked within their class by a seeded hash of the key, so the split
-depends on neither partitioning nor file order. Ranks come from bucketed
-running counts (see ``plans.layout.running_sums``), so no task ever has to
-sort a whole class.
+depends on neither partitioning nor file order. Counts of hash slices show in
+which slice a class reaches its quota; only that slice is sorted, and all other
+rows are decided while they are read.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinrows.functions.columns import col, literal_map, safe_ratio
-from twinrows.plans.layout import running_sums
 from twinrows.schemas import FRAUD_LABEL, LABEL
 
 
-# Ranking buckets: the top 12 bits of the 64-bit hash.
-HASH_BUCKET_SHIFT = 52
+# Slices: the top 20 bits of the 64-bit hash.
+HASH_SLICE_SHIFT = 44
 
 
 def split_quotas(class_counts: dict[int, int], test_size: float = 0.25) -> dict[int, int]:
@@ -45,18 +44,22 @@ def stratified_split(df: DataFrame, label: str = LABEL, key: str = "txn_id", tes
     labelled = df.filter(col(label).isNotNull())
     counts = {int(r[0]): int(r[1]) for r in labelled.groupBy(col(label)).count().collect()}
     quotas = split_quotas(counts, test_size)
-    # Buckets are the top bits of the hash, so each class is ranked in up
-    # to 4096 slices however large it is.
-    ranked = running_sums(
-        labelled.withColumn("_h", F.xxhash64(F.lit(seed), col(key))).withColumn("_one", F.lit(1)),
-        [label],
-        ["_h", key],
-        ["_one"],
-        bucket=F.shiftright(F.col("_h"), HASH_BUCKET_SHIFT),
-    )
-    quota = F.element_at(literal_map(quotas), col(label)) if quotas else F.lit(0)
-    split = F.when(F.col("_one_cum") <= quota, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_h", "_one", "_one_cum", "_one_total")
+    hashed = F.xxhash64(F.lit(seed), col(key))
+    slice_ = F.shiftright(hashed, HASH_SLICE_SHIFT)
+    sizes = labelled.groupBy(col(label).alias("_c"), slice_.alias("_slice")).agg(F.count("*").alias("_n"))
+    upto = sizes.withColumn("_upto", F.sum("_n").over(Window.partitionBy("_c").orderBy("_slice")))
+    quota = F.element_at(literal_map(quotas), F.col("_c")) if quotas else F.lit(0)
+    # The slice of each class in which its quota is reached; earlier slices are test rows, later ones training rows.
+    border = upto.filter(F.col("_upto") >= quota).groupBy("_c").agg(F.min_by(F.struct("_slice", (quota - F.col("_upto") + F.col("_n")).alias("_wanted")), "_slice").alias("_b"))
+    borders = {int(r["_c"]): r["_b"] for r in border.collect()}
+    if not borders:
+        return labelled.withColumn("split", F.lit("train"))
+    last = F.element_at(literal_map({c: int(b["_slice"]) for c, b in borders.items()}), col(label))
+    wanted = F.element_at(literal_map({c: int(b["_wanted"]) for c, b in borders.items()}), col(label))
+    sure = labelled.filter(slice_ != last).withColumn("split", F.when(slice_ < last, F.lit("test")).otherwise(F.lit("train")))
+    place = F.row_number().over(Window.partitionBy(col(label)).orderBy(hashed, col(key)))
+    ranked = labelled.filter(slice_ == last).withColumn("_place", place)
+    return sure.unionByName(ranked.withColumn("split", F.when(F.col("_place") <= wanted, F.lit("test")).otherwise(F.lit("train"))).drop("_place"))
 
 
 def split_summary(synthetic: DataFrame, split: DataFrame, label: str = LABEL) -> DataFrame:

@@ -24,7 +24,7 @@ from twinrows.operators.categories import fit_categories as _fit_categories
 from twinrows.operators.modes import fit_modes as _fit_modes
 from twinrows.operators.modes import normalize_by_mode as _normalize_by_mode
 from twinrows.operators.synthesizer import CopulaSynthesizer
-from twinrows.schemas import LABEL, SHARED_COLUMNS, SYNTH_TXN
+from twinrows.schemas import LABEL, SAMPLE, SHARED_COLUMNS, SYNTH_TXN, with_field
 from twinrows.session import scratch_path
 from twinrows.sources import load_table, read_csv_table, read_table, table_path, table_shape, write_csv_table
 
@@ -330,10 +330,11 @@ def synthesize_transactions(spark: SparkSession, data_dir: str, n: int = 50_000,
 
 def incremental_sampling(spark: SparkSession, data_dir: str, n: int = 50_000, batch_rows: int = 10_000, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
     """Write an n-row sample in committed batches that a rerun resumes; returns the folder's rows."""
-    from twinrows.plans.pipelines import sample_in_batches
+    from twinrows.plans.pipelines import sample_in_batches, saved_synthesizer
 
-    model = fitted_synthesizer(spark, data_dir, seed)
-    return sample_in_batches(spark, model, n, out_dir or scratch_path(spark, "batches"), batch_rows)
+    out = out_dir or scratch_path(spark, "batches")
+    model = saved_synthesizer(spark, f"{out}/model", real_table(spark, data_dir), seed)
+    return sample_in_batches(spark, model, n, out, batch_rows)
 
 
 def run_sample_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -349,9 +350,23 @@ def run_sample_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def sample_request_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rows generated for every queued sampling request that can be met, with their request_id."""
+    out = out_dir or scratch_path(spark, "requests")
+    run_sample_requests(spark, data_dir, out)
+    return read_table(spark, f"{out}/rows", with_field(SAMPLE, "request_id", "long")).select("request_id", *SAMPLE.fieldNames())
+
+
 # ------------------------------------------------------------------ utility
 
 
+def holdout_synthesis(spark: SparkSession, data_dir: str, n: int = 50_000, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
+    """Train on synthetic rows and test on real rows that the synthesizer was not fitted on."""
+    from twinrows.plans.pipelines import holdout_utility
+
+    return holdout_utility(real_table(spark, data_dir), n, seed, out_dir or scratch_path(spark, "holdout"))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 75/25 split of the labelled real rows with exact per-class test quotas."""
     return SP.stratified_split(real_table(spark, data_dir)).select("txn_id", LABEL, "split")

@@ -3,27 +3,20 @@
 * ``broadcast_bounded`` broadcasts a table only when a size bound computed
   from parameters (not from the data) is below a limit; beyond it the table is
   left to AQE, which can still pick a broadcast from runtime sizes.
-* ``running_sums`` computes cumulative sums in a value order without sorting a
-  whole partition key in one task: rows are cut into value buckets, bucket
-  totals are prefix-summed in a small table, and the window runs only within
-  each bucket.
+* ``value_bin`` cuts numbers into ordered bins without looking at the data, so
+  work in value order can be spread over tasks.
+* ``numbered`` numbers rows in order without sorting them in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinrows.functions.columns import literal_array
-
 # Tables at most this many rows are broadcast when their size bound is known.
 BROADCAST_ROW_LIMIT = 2_000_000
-# Upper bound on value buckets per partition key in running_sums.
-MAX_BUCKETS = 4096
-# Estimated input bytes per value bucket in running_sums.
-BYTES_PER_BUCKET = 256 << 20
+# Value bins between a number and its double.
+BINS_PER_OCTAVE = 8192
 
 
 def broadcast_bounded(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -31,101 +24,20 @@ def broadcast_bounded(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_
     return F.broadcast(df) if row_bound <= limit else df
 
 
-def bucket_of(value: Column, edges: Column, n_edges: int) -> Column:
-    """Index of the bucket holding ``value``: the number of sorted ``edges`` that are <= value.
-
-    A binary search of ceil(log2(n_edges + 1)) halving steps, folded with
-    ``aggregate`` so the expression stays small.
-    """
-    if n_edges <= 0:
-        return F.lit(0)
-    steps = []
-    step = 1
-    while step * 2 <= n_edges:
-        step *= 2
-    while step >= 1:
-        steps.append(step)
-        step //= 2
-    return F.aggregate(
-        literal_array(steps),
-        F.lit(0),
-        lambda pos, st: F.when(F.coalesce(F.try_element_at(edges, (pos + st).cast("int")) <= value, F.lit(False)), pos + st).otherwise(pos),
-    )
-
-
-def plan_size_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan in bytes, read without running a job."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
+def value_bin(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises, with ``BINS_PER_OCTAVE`` steps between a number and its double."""
+    size = F.floor(F.least(F.log2(F.abs(value)), F.lit(1024.0)) * BINS_PER_OCTAVE) + 1100 * BINS_PER_OCTAVE
+    return F.when(value == 0, F.lit(0)).otherwise(F.signum(value).cast("long") * size)
 
 
-def running_sums(
-    df: DataFrame,
-    part_cols: Sequence[str],
-    order_col: str | Sequence[str],
-    sum_cols: Sequence[str],
-    bytes_per_bucket: int | None = None,
-    suffix: str = "_cum",
-    bucket: Column | None = None,
-    also: dict | None = None,
-) -> DataFrame:
-    """Inclusive cumulative sums of ``sum_cols`` ordered by ``order_col`` within ``part_cols``.
+def numbered(df: DataFrame, order_col: str, block: Column) -> DataFrame:
+    """Add ``_rank``, the row's place (from 1) in the order of ``order_col``.
 
-    Adds ``<c>_cum`` (running sum) and ``<c>_total`` (sum over the key) for
-    every ``c``. ``order_col`` must be unique within each key (aggregate by
-    value first). Small inputs, judged by Catalyst's size estimate, use one
-    window per key. Larger ones are cut at approximate quantiles of
-    ``order_col`` into value buckets: bucket totals are prefix-summed in a
-    small table and the window runs within each bucket only, so no task has to
-    sort a whole key. ``bucket`` gives the buckets directly instead (any
-    expression non-decreasing in the order, such as a hash prefix or an id
-    block); it is always used when given. ``also`` maps column names to
-    functions of the running window (rows up to the current one) whose
-    results are added; they only see rows of the same bucket, which always
-    holds every row tied on the first order column.
+    ``block`` must never fall as ``order_col`` rises. Rows are sorted within
+    their block only; the rows of the blocks before are added as a sum.
     """
-    bytes_per_bucket = bytes_per_bucket or BYTES_PER_BUCKET
-    order = [order_col] if isinstance(order_col, str) else list(order_col)
-    order_col = order[0]
-    part = list(part_cols)
-    if not part:
-        out = running_sums(df.withColumn("_whole", F.lit(0)), ["_whole"], order, sum_cols, bytes_per_bucket, suffix, bucket, also)
-        return out.drop("_whole")
-    n_buckets = 0 if bucket is not None else min(MAX_BUCKETS, max(1, -(-plan_size_bytes(df) // bytes_per_bucket)))
-    if n_buckets == 1:
-        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*part)
-        return df.select(
-            "*",
-            *[F.sum(c).over(w).alias(c + suffix) for c in sum_cols],
-            *[F.sum(c).over(whole).alias(c + "_total") for c in sum_cols],
-            *[fn(w).alias(name) for name, fn in (also or {}).items()],
-        )
-    if bucket is not None:
-        bucketed = df.withColumn("_bucket", bucket)
-    else:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        edges = df.groupBy(*part).agg(F.percentile_approx(order_col, literal_array(probs), 10 * n_buckets).alias("_edges"))
-        # One row of edges per key; the key count is data-dependent, so the
-        # join is left to AQE rather than forced to broadcast.
-        bucketed = df.join(edges, part, "left")
-        bucketed = bucketed.withColumn("_bucket", bucket_of(F.col(order_col), F.col("_edges"), n_buckets - 1)).drop("_edges")
-    totals = bucketed.groupBy(*part, "_bucket").agg(*[F.sum(c).alias("_t_" + c) for c in sum_cols])
-    wt = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*part)
-    offsets = totals.select(
-        *part,
-        "_bucket",
-        *[F.coalesce(F.sum("_t_" + c).over(wt), F.lit(0)).alias("_o_" + c) for c in sum_cols],
-        *[F.sum("_t_" + c).over(whole).alias(c + "_total") for c in sum_cols],
-    )
-    joined = bucketed.join(offsets, part + ["_bucket"], "left")
-    w = Window.partitionBy(*part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        *[(F.sum(c).over(w) + F.col("_o_" + c)).alias(c + suffix) for c in sum_cols],
-        *[F.col(c + "_total") for c in sum_cols],
-        *[fn(w).alias(name) for name, fn in (also or {}).items()],
-    )
+    blocks = df.withColumn("_block", block)
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.groupBy("_block").agg(F.count("*").alias("_n")).select("_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(order_col)) + F.col("_before")
+    return blocks.join(offsets, "_block").withColumn("_rank", place).drop("_block", "_before")

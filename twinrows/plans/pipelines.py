@@ -6,6 +6,7 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +102,20 @@ def sample_in_batches(spark: SparkSession, model: CopulaSynthesizer, n: int, out
     return read_table(spark, f"{base}/rows", with_field(SAMPLE, "batch", "long")).drop("batch")
 
 
+def saved_synthesizer(spark: SparkSession, path: str, real: DataFrame, seed: int) -> CopulaSynthesizer:
+    """The model saved at ``path``; fitted on the real rows and saved there if there is none yet."""
+    try:
+        model = CopulaSynthesizer.load(spark, path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        CopulaSynthesizer(seed=seed).fit(real).save(spark, path)
+        model = CopulaSynthesizer.load(spark, path)
+    if model.seed != seed:
+        raise ValueError(f"{path} holds a model with another seed")
+    return model
+
+
 def _committed_batches(spark: SparkSession, log_dir: str, n: int, batch_rows: int, seed: int) -> set[int]:
     try:
         entries = [json.loads(r[0]) for r in spark.read.text(log_dir).collect()]
@@ -140,8 +155,7 @@ def serve_sample_requests(spark: SparkSession, real: DataFrame, requests: DataFr
             cond = cond & (col("Amount") >= F.lit(float(r["amount_min"])))
         if r["amount_max"] is not None:
             cond = cond & (col("Amount") <= F.lit(float(r["amount_max"])))
-        lab = (col(LABEL) == F.lit(int(r["class_label"]))) if r["class_label"] is not None else col(LABEL).isNotNull()
-        checks += [F.count_if(cond).alias(f"hit{i}"), F.count_if(lab).alias(f"all{i}")]
+        checks.append(F.count_if(cond).alias(f"hit{i}"))
     counts = cleaned.agg(*checks).collect()[0] if checks else {}
     model = CopulaSynthesizer(seed=default_seed).fit(cleaned)
     outcomes, parts = [], []
@@ -154,25 +168,17 @@ def serve_sample_requests(spark: SparkSession, real: DataFrame, requests: DataFr
             continue
         seed = ((r["random_state"] if r["random_state"] is not None else default_seed) * 1_000_003 + int(r["request_id"])) % (1 << 62)
         label = int(r["class_label"]) if r["class_label"] is not None else None
-        bounded = r["amount_min"] is not None or r["amount_max"] is not None
-        if bounded:
-            pred = F.lit(True)
-            if r["amount_min"] is not None:
-                pred = pred & (col("Amount") >= F.lit(float(r["amount_min"])))
-            if r["amount_max"] is not None:
-                pred = pred & (col("Amount") <= F.lit(float(r["amount_max"])))
-            share = counts[f"hit{i}"] / max(counts[f"all{i}"], 1)
-            rows = model.sample_where(spark, pred, n, label, acceptance=share, seed=seed)
+        if r["amount_min"] is not None or r["amount_max"] is not None:
+            rows = model.sample_between(spark, "Amount", r["amount_min"], r["amount_max"], n, label, seed)
         elif label is not None:
             rows = model.sample_conditions(spark, {label: n}, seed=seed)
         else:
             rows = model.sample_range(spark, n, 0, n, seed=seed)
         parts.append(rows.withColumn("request_id", F.lit(int(r["request_id"])).cast("long")))
-    if parts:
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        write_table(out, f"{out_dir.rstrip('/')}/rows", partition_by=["request_id"])
+    rows = spark.createDataFrame([], with_field(model.output_schema(), "request_id", "long"))
+    for part in parts:
+        rows = rows.unionByName(part)
+    write_table(rows, f"{out_dir.rstrip('/')}/rows", partition_by=["request_id"])
     return spark.createDataFrame(outcomes, "request_id long, run_id long, status string, n_rows long").orderBy("request_id")
 
 
@@ -224,6 +230,29 @@ def train_synthetic_test_real(real: DataFrame, synthetic: DataFrame) -> UtilityR
     return _materialise(result, ["metrics", "split_sizes", "confusion"])
 
 
+def holdout_utility(real: DataFrame, n: int, seed: int, out_dir: str) -> DataFrame:
+    """Utility of synthetic rows whose model never saw the test rows.
+
+    The model is fitted on the training split only and saved under
+    ``out_dir/model``; its sample is written to ``out_dir/synthetic``.
+    """
+    spark, base = real.sparkSession, out_dir.rstrip("/")
+    real = real.filter(col(LABEL).isNotNull()).dropDuplicates(["txn_id"])
+    split = SP.stratified_split(real)
+    model = saved_synthesizer(spark, f"{base}/model", split.filter(F.col("split") == "train"), seed)
+    write_table(model.sample(spark, n), f"{base}/synthetic")
+    metrics = train_synthetic_test_real(real, read_table(spark, f"{base}/synthetic", SAMPLE)).metrics
+    sizes = {r["split"]: r for r in split.groupBy("split").agg(F.count("*").alias("n"), F.count_if(col(LABEL) == 1).alias("fraud")).collect()}
+    return metrics.select(
+        "model_name",
+        F.when(F.col("model_name") == C.SYNTHETIC_MODEL, F.lit(n)).otherwise(F.lit(sizes["train"]["n"])).cast("long").alias("n_train"),
+        F.lit(sizes["test"]["n"]).cast("long").alias("n_test"),
+        F.lit(sizes["test"]["fraud"]).cast("long").alias("n_test_fraud"),
+        *["tp", "fp", "fn", "tn", "precision", "recall", "f1"],
+        F.lit(C.metric_retention(metrics).collect()[0]["f1_retention"]).cast("double").alias("f1_retention"),
+    )
+
+
 @dataclass
 class EvaluationResult:
     summary: DataFrame
