@@ -31,6 +31,6 @@ def test_split_equals_one_ranking_by_hash(spark):
     assert stratified_split(rows).count() == 3000
 
 
-def test_distances_read_no_full_column_sort_in_one_task(spark, sf0001):
-    plan = jobs.ks_complement(spark, sf0001)._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
-    assert plan.count("FileScan parquet") <= 6
+def test_distances_read_each_side_twice_at_most(spark, sf0001):
+    plan = jobs.ks_complement(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert 2 <= plan.count("FileScan parquet") <= 4

@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from twinrows.operators import classify as C
 from twinrows.operators import split as SP
+from twinrows.operators.synthesizer import CopulaSynthesizer
 from twinrows.plans import jobs
 from twinrows.plans.pipelines import run_comparison, serve_sample_requests
 from twinrows.sources import load_table
@@ -86,3 +88,27 @@ def test_comparison_writes_its_tables(spark, sf0001, tmp_path):
         assert os.path.isdir(os.path.join(out, name))
     assert spark.read.parquet(f"{out}/densities").select("column_name").distinct().count() == 5
     assert result.chosen.count() == 5
+
+
+def test_any_number_of_entry_modes_trains(spark, sf0001):
+    # Made up for the test: 40 entry modes.
+    rows = jobs.real_table(spark, sf0001).where("Class is not null").withColumn("entry_mode", F.concat(F.lit("mode "), F.col("txn_id") % 40))
+    rows = rows.withColumn("Class", (F.col("txn_id") % 5 == 0).cast("int"))
+    model = C.train_classifier(rows, params={"maxIter": 3, "maxDepth": 3, "maxBins": 32, "seed": 42})
+    unseen = rows.withColumn("entry_mode", F.lit("never seen"))
+    assert C.predict(model, unseen).where("predicted in (0, 1)").count() == rows.count()
+
+
+def test_holdout_keeps_test_rows_from_the_model(spark, sf0001, tmp_path):
+    out = str(tmp_path / "holdout")
+    rows = jobs.holdout_synthesis(spark, sf0001, n=600, out_dir=out).collect()
+    assert [r["model_name"] for r in rows] == [C.SYNTHETIC_MODEL, C.REAL_MODEL]
+    assert rows[0]["n_train"] == 600 and rows[0]["n_test"] == rows[1]["n_test"]
+    for r in rows:
+        if r["tp"] is not None:
+            assert r["tp"] + r["fn"] == r["n_test_fraud"] and r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_test"]
+    real = jobs.real_table(spark, sf0001).where("Class is not null").dropDuplicates(["txn_id"])
+    train = SP.stratified_split(real).where("split = 'train'")
+    alone = CopulaSynthesizer(seed=42).fit(train).sample(spark, 600)
+    written = spark.read.parquet(f"{out}/synthetic")
+    assert written.count() == 600 and alone.exceptAll(written.select(alone.columns)).count() == 0

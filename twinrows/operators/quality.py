@@ -189,8 +189,12 @@ def ks_scores(p: Pairing, columns: Sequence[str] = tuple(NUMERIC_COLUMNS)) -> Da
     own = Window.partitionBy("_rg", "column_name", "_bin", G).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     points = points.withColumn("le", F.sum("n_r").over(in_order)).withColumn("_last", last_real).withColumn("upto", F.sum("n_s").over(own))
     less = F.col("le") - F.when(F.col("_last.v") == F.col("value"), F.col("_last.n")).otherwise(F.lit(0.0))
-    tot_r = real_counts.groupBy("_rg", "column_name").agg(F.sum("n_r").alias("tot_r"))
-    tot_s = synth_points.groupBy(G, "column_name").agg(F.sum("n_s").alias("tot_s"))
+    # Totals come from the rows where there are any: values need no shuffle to be counted.
+    tot_r = _numeric_long(p.real, columns).groupBy(rg.alias("_rg"), "column_name").agg(F.count("*").cast("double").alias("tot_r"))
+    if p.synth_stats is not None and "num" in p.synth_stats:
+        tot_s = synth_counts.groupBy(G, "column_name").agg(F.sum("n").cast("double").alias("tot_s"))
+    else:
+        tot_s = _numeric_long(p.synth, columns).groupBy(G, "column_name").agg(F.count("*").cast("double").alias("tot_s"))
     totals = tot_s.withColumn("_rg", rg).join(tot_r, ["_rg", "column_name"]).select(G, "column_name", "tot_r", "tot_s")
     # The gap at a point is the gap at its bin's lower end plus a part from
     # within the bin, so the extremes of that part are all a bin has to keep.
