@@ -2,21 +2,21 @@
 
 Fitting (maximum likelihood by EM, 1 to 10 components chosen by BIC):
 
-1. Values are cut at approximate quantiles into at most ``BINS`` bins per
-   (class, column); each bin keeps its count, mean and within-bin spread.
-   One aggregate serves every column.
-2. EM runs per (class, column) group with ``applyInPandas`` on those bins, so
-   each group is bounded by ``BINS`` rows whatever the table size. The M-step
-   uses the exact bin sums, so the weighted mean of the modes equals the
-   sample mean, and the within-bin spread enters the variances.
+1. Values are counted in fixed bins, 8,192 between a number and its double;
+   each bin keeps its count, mean and spread. One aggregate serves every column.
+2. EM runs per (class, column) group with ``applyInPandas``. The number of
+   components is chosen on at most ``COARSE_BINS`` neighbouring bins put
+   together; from there EM goes on over all bins until it has converged. The
+   bins are so narrow that this equals EM on the rows, and their number does not
+   grow with the table. The M-step uses exact bin sums, so the weighted mean of
+   the modes equals the sample mean.
 3. One exact pass over all rows reports each pair's mean log-likelihood; a
    mixture that does not beat the single maximum-likelihood Gaussian is
    replaced by it.
 
-Binning and the log-likelihood pass run as vectorised per-partition numpy
-(binary search against the bounded edge table) and emit only partial sums.
-The fitted modes (at most classes x columns x 10 rows) are small parameters
-and are assembled on the driver.
+The log-likelihood pass runs as vectorised per-partition numpy and emits only
+partial sums. The fitted modes (at most classes x columns x 10 rows) are small
+parameters and are assembled on the driver.
 
 Normalisation picks, per value, the mode with the largest weighted density
 (ties to the lower mode) and stores the offset (x - mean) / (4 sd).
@@ -32,7 +32,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinrows.functions.columns import col, literal_array, nan_to_null
+from twinrows.functions.columns import col, nan_to_null
+from twinrows.plans.layout import value_bin
 from twinrows.schemas import LABEL, NUMERIC_COLUMNS
 
 MAX_MODES = 10
@@ -40,7 +41,8 @@ MAX_MODES = 10
 ROWS_PER_MODE = 5
 # Smallest mode deviation as a share of the column's deviation.
 SD_FLOOR_SHARE = 1e-3
-BINS = 256
+# Neighbouring bins are put together to this many while the number of modes is chosen.
+COARSE_BINS = 256
 MAX_ROUNDS = 100
 TOLERANCE = 1e-6
 _LOG_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
@@ -53,18 +55,22 @@ def _long(df: DataFrame, columns: Sequence[str], label: str, keep: Sequence[str]
     return wide.unpivot([*keep, LABEL], list(columns), "column_name", "value").filter(F.col("value").isNotNull())
 
 
-def _em(n: np.ndarray, m: np.ndarray, m2: np.ndarray, k: int, sd_floor: float):
-    """EM on weighted bins; returns (weights, means, sds, mean loglik at bin means, rounds)."""
+def _even_start(n: np.ndarray, m: np.ndarray, m2: np.ndarray, k: int, sd_floor: float):
+    """``k`` equal components at evenly spaced quantiles."""
     total = n.sum()
     mean = (n * m).sum() / total
-    cdf = np.cumsum(n) / total
-    mu = np.interp((np.arange(k) + 0.5) / k, cdf, m)
+    mu = np.interp((np.arange(k) + 0.5) / k, np.cumsum(n) / total, m)
     spread = math.sqrt(max(((m2 + n * (m - mean) ** 2).sum() / total), sd_floor**2))
-    sd = np.full(k, max(spread / k, sd_floor))
-    w = np.full(k, 1.0 / k)
+    return np.full(k, 1.0 / k), mu, np.full(k, max(spread / k, sd_floor))
+
+
+def _em(n: np.ndarray, m: np.ndarray, m2: np.ndarray, start: tuple, sd_floor: float):
+    """EM on weighted bins from ``start``; returns (weights, means, sds, mean loglik at bin means)."""
+    total = n.sum()
+    w, mu, sd = start
     prev = -np.inf
     ll = -np.inf
-    for rounds in range(1, MAX_ROUNDS + 1):
+    for _ in range(MAX_ROUNDS):
         logp = np.log(np.maximum(w, 1e-300)) - np.log(sd) - _LOG_SQRT_2PI - 0.5 * ((m[:, None] - mu) / sd) ** 2
         top = logp.max(axis=1, keepdims=True)
         dens = np.exp(logp - top)
@@ -81,7 +87,17 @@ def _em(n: np.ndarray, m: np.ndarray, m2: np.ndarray, k: int, sd_floor: float):
             break
         prev = ll
     keep = w > 1e-12
-    return w[keep] / w[keep].sum(), mu[keep], sd[keep], ll, rounds
+    return w[keep] / w[keep].sum(), mu[keep], sd[keep], ll
+
+
+def _coarse(n: np.ndarray, m: np.ndarray, m2: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bins put together to at most ``COARSE_BINS`` of about equal counts."""
+    place = np.minimum((np.cumsum(n) - n / 2) * COARSE_BINS / n.sum(), COARSE_BINS - 1).astype(int)
+    starts = np.flatnonzero(np.r_[True, np.diff(place) > 0])
+    count = np.add.reduceat(n, starts)
+    mean = np.add.reduceat(n * m, starts) / count
+    own = np.repeat(mean, np.diff(np.r_[starts, len(n)]))
+    return count, mean, np.add.reduceat(m2 + n * (m - own) ** 2, starts)
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -99,18 +115,13 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     if var <= (1e-12 * scale) ** 2:
         best = (np.array([1.0]), np.array([mean]), np.array([sd_floor]))
     else:
-        distinct = int((n > 0).sum())
-        worse = 0
-        for k in range(1, min(MAX_MODES, distinct, max(1, int(total // ROWS_PER_MODE))) + 1):
-            w, mu, sd, ll, _ = _em(n, m, m2, k, sd_floor)
+        coarse = _coarse(n, m, m2)
+        for k in range(1, min(MAX_MODES, len(coarse[0]), max(1, int(total // ROWS_PER_MODE))) + 1):
+            w, mu, sd, ll = _em(*coarse, _even_start(*coarse, k, sd_floor), sd_floor)
             bic = -2.0 * ll * total + (3 * len(w) - 1) * math.log(total)
             if best is None or bic < best[3]:
-                best, worse = (w, mu, sd, bic), 0
-            else:
-                worse += 1
-                if worse >= 2:
-                    break
-        best = best[:3]
+                best = (w, mu, sd, bic)
+        best = _em(n, m, m2, best[:3], sd_floor)[:3]
     w, mu, sd = best
     return pd.DataFrame(
         {
@@ -130,53 +141,6 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 _FIT_SCHEMA = "Class int, column_name string, mode int, weight double, mean double, sd double, n_total double, single_mean double, single_sd double"
 
 
-def _modes_arrays(modes: DataFrame) -> DataFrame:
-    return modes.groupBy(LABEL, "column_name").agg(
-        F.sort_array(F.collect_list(F.struct("mode", "weight", "mean", "sd"))).alias("modes")
-    )
-
-
-def _log_density(x, modes):
-    """Per-mode log of weight x normal density, as an array column."""
-    return F.transform(
-        modes, lambda m: F.log(m["weight"]) - F.log(m["sd"]) - F.lit(_LOG_SQRT_2PI) - F.lit(0.5) * F.pow((x - m["mean"]) / m["sd"], 2)
-    )
-
-
-def _bin_partials(long: DataFrame, edges: dict) -> DataFrame:
-    """Per-partition (count, sum, sum of squares) of the values in each quantile bin.
-
-    ``edges`` maps (class, column) to its sorted bin edges (at most BINS - 1
-    numbers per pair, so the map is bounded by classes x columns x BINS).
-    Bins are found with a vectorised binary search; only the partial sums
-    leave the partition.
-    """
-
-    def partials(batches):
-        acc: dict = {}
-        for pdf in batches:
-            for (c, name), part in pdf.groupby([LABEL, "column_name"], sort=False):
-                e = edges.get((int(c), name))
-                if e is None:
-                    continue
-                v = part["value"].to_numpy(dtype="float64")
-                b = np.searchsorted(e, v, side="right")
-                n = np.bincount(b, minlength=len(e) + 1).astype("float64")
-                s1 = np.bincount(b, weights=v, minlength=len(e) + 1)
-                s2 = np.bincount(b, weights=v * v, minlength=len(e) + 1)
-                key = (int(c), name)
-                if key in acc:
-                    acc[key] = (acc[key][0] + n, acc[key][1] + s1, acc[key][2] + s2)
-                else:
-                    acc[key] = (n, s1, s2)
-        for (c, name), (n, s1, s2) in acc.items():
-            keep = n > 0
-            idx = np.nonzero(keep)[0]
-            yield pd.DataFrame({LABEL: np.full(len(idx), c, dtype="int32"), "column_name": name, "bin": idx.astype("int32"), "n": n[keep], "s1": s1[keep], "s2": s2[keep]})
-
-    return long.mapInPandas(partials, "Class int, column_name string, bin int, n double, s1 double, s2 double")
-
-
 def _loglik_partials(long: DataFrame, mixtures: dict) -> DataFrame:
     """Per-partition sum of log mixture densities and value count per (class, column)."""
 
@@ -204,17 +168,16 @@ def _loglik_partials(long: DataFrame, mixtures: dict) -> DataFrame:
     return long.mapInPandas(partials, "Class int, column_name string, ll double, n double")
 
 
-def fit_modes(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_COLUMNS), label: str = LABEL, bins: int = BINS) -> DataFrame:
+def fit_modes(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_COLUMNS), label: str = LABEL) -> DataFrame:
     """(Class, column_name, mode, weight, mean, sd, loglik) for every class and continuous column."""
     spark = df.sparkSession
     long = _long(df, columns, label)
-    probs = literal_array([i / bins for i in range(1, bins)])
-    edge_rows = long.groupBy(LABEL, "column_name").agg(F.percentile_approx("value", probs, 10 * bins).alias("_edges")).collect()
-    edges = {(int(r[LABEL]), r["column_name"]): np.asarray(r["_edges"], dtype="float64") for r in edge_rows}
-    sums = _bin_partials(long, edges).groupBy(LABEL, "column_name", "bin").agg(F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
-    mean = F.col("s1") / F.col("n")
-    stats = sums.select(LABEL, "column_name", "bin", "n", mean.alias("mean"), F.greatest(F.col("s2") - F.col("s1") * mean, F.lit(0.0)).alias("m2"))
-    fitted = stats.groupBy(LABEL, "column_name").applyInPandas(_fit_group, _FIT_SCHEMA).toPandas()
+    value = F.col("value")
+    stats = long.groupBy(LABEL, "column_name", value_bin(value).alias("bin")).agg(
+        F.count(value).cast("double").alias("n"), F.avg(value).alias("mean"), (F.var_pop(value) * F.count(value)).alias("m2")
+    )
+    # The bins are few but costly, so they must not end up in one task.
+    fitted = stats.repartition(2 * len(columns), LABEL, "column_name").groupBy(LABEL, "column_name").applyInPandas(_fit_group, _FIT_SCHEMA).toPandas()
     if fitted.empty:
         return spark.createDataFrame([], "Class int, column_name string, mode int, weight double, mean double, sd double, loglik double")
     mixtures = {

@@ -20,11 +20,13 @@ from twinrows.operators import metadata as M
 from twinrows.operators import profile as P
 from twinrows.operators import quality as Q
 from twinrows.operators import split as SP
+from twinrows.operators import detection, thresholds
+from twinrows.operators import validity as V
 from twinrows.operators.categories import fit_categories as _fit_categories
 from twinrows.operators.modes import fit_modes as _fit_modes
 from twinrows.operators.modes import normalize_by_mode as _normalize_by_mode
 from twinrows.operators.synthesizer import CopulaSynthesizer
-from twinrows.schemas import LABEL, SAMPLE, SHARED_COLUMNS, SYNTH_TXN, with_field
+from twinrows.schemas import CARD_TXN, LABEL, SAMPLE, SHARED_COLUMNS, SYNTH_TXN, with_field
 from twinrows.session import scratch_path
 from twinrows.sources import load_table, read_csv_table, read_table, table_path, table_shape, write_csv_table
 
@@ -68,6 +70,13 @@ def write_synthetic_csv(spark: SparkSession, data_dir: str, run_id: int = DEFAUL
     return read_csv_table(spark, out, schema)
 
 
+def import_real_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Import real transactions from headed CSV files into a Parquet table, and return it."""
+    from twinrows.plans.pipelines import import_csv
+
+    return import_csv(spark, csv_path, CARD_TXN, out_dir or scratch_path(spark, "imported"))
+
+
 def detect_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Semantic type, role and value profile of every real column, with hand-set overrides applied (latest per column wins)."""
     return M.detect_metadata(real_table(spark, data_dir), load_table(spark, data_dir, "column_overrides"))
@@ -214,6 +223,16 @@ def evaluate_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_grade(report).select("run_id", "n_synth", "shape_score", "trend_score", "overall_quality", "grade").orderBy("run_id")
 
 
+def validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible values of every run by column, and how much of the real range or categories it covers."""
+    return V.validity_report(real_table(spark, data_dir), load_table(spark, data_dir, "synth_txn"))
+
+
+def detection_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a classifier tells each run's rows from real ones; 1 means not at all."""
+    return detection.detection_score(real_table(spark, data_dir), load_table(spark, data_dir, "synth_txn"))
+
+
 # ------------------------------------------------------------------ densities
 
 
@@ -410,6 +429,19 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.classification_report(_predictions(spark, data_dir))
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of each stored classifier at every threshold, to choose one for rare fraud."""
+    return thresholds.precision_recall_curve(load_table(spark, data_dir, "txn_predictions"))
+
+
+def stress_test_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Share of each requested fraud scenario that the fraud classifier catches."""
+    from twinrows.plans.pipelines import stress_test
+
+    requests, runs = load_table(spark, data_dir, "sample_requests"), load_table(spark, data_dir, "synth_runs")
+    return stress_test(real_table(spark, data_dir), requests, runs, out_dir or scratch_path(spark, "scenarios"))
+
+
 def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the real-trained classifier's F1, precision and recall the synthetic-trained one keeps."""
     return C.metric_retention(C.binary_metrics(_predictions(spark, data_dir)))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from twinrows.functions.columns import QUALITY_THRESHOLDS, RETENTION_THRESHOLDS, clean_missing, col, grade, joint_verdict
 from twinrows.operators import classify as C
@@ -19,7 +21,9 @@ from twinrows.operators import quality as Q
 from twinrows.operators import split as SP
 from twinrows.operators.synthesizer import CopulaSynthesizer
 from twinrows.schemas import LABEL, SAMPLE, SHARED_COLUMNS, with_field
-from twinrows.sources import read_table, write_csv_table, write_table
+from twinrows.sources import read_csv_table, read_table, write_csv_table, write_table
+
+log = logging.getLogger(__name__)
 
 # ------------------------------------------------------------------ synthesis
 
@@ -182,6 +186,14 @@ def serve_sample_requests(spark: SparkSession, real: DataFrame, requests: DataFr
     return spark.createDataFrame(outcomes, "request_id long, run_id long, status string, n_rows long").orderBy("request_id")
 
 
+def import_csv(spark: SparkSession, path: str, schema: StructType, out_dir: str) -> DataFrame:
+    """Store headed CSV files as a Parquet table under ``out_dir``, so that they are parsed only once; report its size."""
+    write_table(clean_missing(read_csv_table(spark, path, schema)), out_dir)
+    table = read_table(spark, out_dir, schema)
+    log.info("imported %d rows and %d columns from %s", table.count(), len(table.columns), path)
+    return table
+
+
 # ------------------------------------------------------------------ utility
 
 
@@ -379,6 +391,36 @@ def augmentation_check(real: DataFrame, added: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "variant string, n_train long, n_train_fraud long, precision double, recall double, f1 double")
 
 
+def stress_test(real: DataFrame, requests: DataFrame, runs: DataFrame, out_dir: str) -> DataFrame:
+    """How much of each requested fraud scenario the classifier trained on real rows catches.
+
+    The rows of each scenario are generated under ``out_dir``. A rejected
+    scenario has no rows and a NULL recall.
+    """
+    spark = real.sparkSession
+    scenarios = requests.filter(F.col("class_label") == 1)
+    outcomes = serve_sample_requests(spark, real, scenarios, runs, out_dir)
+    split = SP.stratified_split(real)
+    model = C.train_classifier(split.filter(F.col("split") == "train"))
+    tested = C.predict(model, split.filter((F.col("split") == "test") & (col(LABEL) == 1)))
+    real_recall = tested.agg(F.avg("predicted")).first()[0]
+    if outcomes.agg(F.sum("n_rows")).first()[0]:
+        rows = read_table(spark, f"{out_dir.rstrip('/')}/rows", with_field(SAMPLE, "request_id", "long"))
+        caught = C.predict(model, rows, "request_id").groupBy("request_id").agg(F.sum("predicted").alias("n_caught"))
+    else:
+        caught = spark.createDataFrame([], "request_id long, n_caught long")
+    n_caught = F.coalesce("n_caught", F.lit(0))
+    return scenarios.join(outcomes.select("request_id", "n_rows"), "request_id").join(caught, "request_id", "left").select(
+        "request_id",
+        "amount_min",
+        "amount_max",
+        "n_rows",
+        n_caught.alias("n_caught"),
+        (n_caught / F.nullif("n_rows", F.lit(0))).alias("recall"),
+        F.lit(real_recall).cast("double").alias("real_recall"),
+    )
+
+
 # ------------------------------------------------------------------ comparison
 
 

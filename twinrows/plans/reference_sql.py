@@ -13,9 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
 def reference_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """SQL by job name. ``{run_quality}`` stands for the common tables that score a run against the real rows."""
+    scores = (SQL_DIR / "shared" / "run_quality.sql").read_text().strip()
+    return {p.stem: p.read_text().replace("{run_quality}", scores) for p in sorted(SQL_DIR.glob("*.sql"))}

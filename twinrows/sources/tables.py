@@ -19,18 +19,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a table with a declared schema; raises if the path or a declared column does not exist."""
-    reader = spark.read.format(fmt)
-    if schema is not None and fmt == "parquet":
-        missing = set(schema.names) - set(spark.read.parquet(path).columns)
-        if missing:
-            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.load(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a Parquet table with a declared schema; raises if the path or a declared column does not exist."""
+    if schema is None:
+        return spark.read.parquet(path)
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,6 +51,7 @@ _CSV_COMMON = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "nullValue": "\\N",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 # NULL is written as \N (the usual dump marker) so that an empty string, written
 # quoted as "", reads back as an empty string rather than as NULL.
@@ -78,11 +75,19 @@ def write_csv_table(df: DataFrame, path: str) -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder written by :func:`write_csv_table` with declared types."""
-    reader = spark.read.schema(schema)
-    for key, value in _CSV_READ.items():
-        reader = reader.option(key, value)
-    return _replaced_in_strings(reader.option("mode", "FAILFAST").csv(path), r"^\\(\\+)N$", "$1N")
+    """Read headed CSV files, such as those of :func:`write_csv_table`, with declared types.
+
+    Columns are found by their names in the header, in any order; others are
+    left out. A missing file or column, or a field that does not fit its type, is
+    an error.
+    """
+    reader = spark.read.options(**_CSV_READ)
+    header = reader.csv(path).columns
+    if missing := set(schema.names) - set(header):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    stored = T.StructType([schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header])
+    rows = spark.read.options(**_CSV_READ, mode="FAILFAST", enforceSchema="false").schema(stored).csv(path)
+    return _replaced_in_strings(rows.select(*[F.col(f"`{name}`") for name in schema.names]), r"^\\(\\+)N$", "$1N")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
