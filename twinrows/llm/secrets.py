@@ -1,10 +1,12 @@
 """Secrets in texts: fixed patterns, and a small character network for what they miss.
 
-The network reads every candidate (a long run of key-like characters with a
-digit in it) together with the characters around it. It is a convolution over
+The network reads every candidate together with the characters around it: the
+password in an address such as ``scheme://user:password@host``, and each run of
+eight or more key-like characters, unless it is a plain word of under 16
+letters (all small, all capitals, or capitalised). It is a convolution over
 character codes, written in numpy and trained on labelled findings. Its scores
 are calibrated on findings kept aside, and its threshold is the highest that
-still finds the wanted share of the secrets among these.
+still finds the wanted share of the short and of the long secrets among these.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{16,}")
+LOGIN = re.compile(r"://[^\s/:@]{0,200}+:([^\s/@]{1,200}+)@")
+_KEY = "[A-Za-z0-9+/_.=-]"
+CANDIDATE = re.compile(rf"(?<!{_KEY})(?=[A-Za-z+/_.=-]*+[0-9]|[A-Z+/_.=-]*+[a-z][a-z+/_.=-]*+[A-Z]|[A-Z]{{2}}[A-Z+/_.=-]*+[a-z]|{_KEY}{{16}}){_KEY}{{8,}}")
 
 BEFORE, WINDOW, STEP = 20, 64, 36
 WIDTH, EMBEDDED, FILTERS = 5, 8, 24
@@ -54,6 +58,12 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """``(start, end)`` of what the network shall score, without overlaps."""
+    logins = [m.span(1) for m in LOGIN.finditer(text)] if "://" in text else []
+    return logins + [m.span() for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, b in logins)]
+
+
 def windows(text: str, start: int, end: int) -> list[np.ndarray]:
     """Character codes around a candidate; one window of ``WINDOW`` characters for every ``STEP`` of its length."""
     out = []
@@ -93,8 +103,9 @@ class SecretNetwork:
 
     def fit(self, findings: Iterable[Finding], recall: float = 0.95, epochs: int = 12, batch: int = 64, seed: int = 7) -> SecretNetwork:
         """Train on four fifths of the findings; calibrate on the rest and set the threshold to reach ``recall`` there."""
-        cases = [(code, f.secret) for f in findings for code in windows(f.text, f.start, min(f.end, f.start + STEP))]
-        codes, labels = np.array([c for c, _ in cases]), np.array([s for _, s in cases], float)
+        cases = [(code, f.secret, f.end - f.start < 16) for f in findings for code in windows(f.text, f.start, min(f.end, f.start + STEP))]
+        codes, labels = np.array([c for c, _, _ in cases]), np.array([s for _, s, _ in cases], float)
+        short = np.array([s for _, _, s in cases])
         rng = np.random.default_rng(seed)
         order = rng.permutation(len(codes))
         held, order = order[: len(order) // 5], order[len(order) // 5 :]
@@ -109,7 +120,7 @@ class SecretNetwork:
                     first[key] += 0.1 * (slope - first[key])
                     second[key] += 0.01 * (slope**2 - second[key])
                     self.weights[key] -= 0.005 * first[key] / (1 - 0.9**step) / (np.sqrt(second[key] / (1 - 0.99**step)) + 1e-8)
-        self._calibrate(self._forward(codes[held])[-1], labels[held], recall)
+        self._calibrate(self._forward(codes[held])[-1], labels[held], short[held], recall)
         return self
 
     def _gradients(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -126,16 +137,24 @@ class SecretNetwork:
         np.add.at(embed, taken[row, best], (back[:, :, None] * w["filters"].T[both]).reshape(*back.shape, WIDTH, EMBEDDED))
         return {"embed": embed, "filters": filters.T, "bias": back[:, :FILTERS].sum(0) + back[:, FILTERS:].sum(0), "out": error @ pooled, "offset": error.sum(keepdims=True)}
 
-    def _calibrate(self, raw: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        # A logistic curve from raw outputs to probabilities, by Newton's method with a small ridge.
+    def _calibrate(self, raw: np.ndarray, labels: np.ndarray, short: np.ndarray, recall: float) -> None:
+        # A logistic curve from raw outputs to probabilities, by Newton's method with a small ridge; a step that overshoots is halved.
         inputs, curve = np.stack([raw, np.ones_like(raw)], 1), np.array([1.0, 0.0])
+
+        def loss(curve: np.ndarray) -> float:
+            return np.logaddexp(0, (1 - 2 * labels) * (inputs @ curve)).sum() + 0.005 * ((curve - [1, 0]) ** 2).sum()
+
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(inputs @ curve, -30, 30)))
             bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + 0.01 * np.eye(2)
-            curve = curve - np.linalg.solve(bend, inputs.T @ (p - labels) + 0.01 * (curve - [1, 0]))
+            step = np.linalg.solve(bend, inputs.T @ (p - labels) + 0.01 * (curve - [1, 0]))
+            while loss(curve - step) > loss(curve) and np.abs(step).max() > 1e-9:
+                step = step / 2
+            curve = curve - step
         self.slope, self.shift = curve.tolist()
-        secrets = np.sort(self._probability(raw[labels == 1]))
-        self.threshold = max(float(secrets[int((1 - recall) * len(secrets))]), 0.5) if len(secrets) else 0.5
+        # Short and long secrets must both be found, as the many easy ones would hide the others.
+        groups = [np.sort(self._probability(raw[(labels == 1) & (short == size)])) for size in (True, False)]
+        self.threshold = min((float(found[int((1 - recall) * len(found))]) for found in groups if len(found)), default=0.5)
 
     def _probability(self, raw: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -30, 30)))
@@ -146,7 +165,7 @@ class SecretNetwork:
         return np.concatenate(parts) if parts else np.zeros(0)
 
 
-def example_findings(count: int = 6000, seed: int = 13) -> list[Finding]:
+def example_findings(count: int = 12000, seed: int = 13) -> list[Finding]:
     """Invented labelled findings: random keys in the formats of common services, and harmless strings that look alike."""
     rng = random.Random(seed)
     letters, digits = string.ascii_lowercase, string.digits
@@ -155,8 +174,12 @@ def example_findings(count: int = 6000, seed: int = 13) -> list[Finding]:
     def pick(alphabet: str, low: int, high: int | None = None) -> str:
         return "".join(rng.choices(alphabet, k=rng.randint(low, high or low)))
 
-    def word() -> str:
-        return "".join(rng.choice(("an", "er", "tion", "the", "re", "qu", "is", "en", "st", "o", "la", "mente", "ung", "eau", "ch")) for _ in range(rng.randint(1, 5)))
+    starts = "b c d f g h j k l m n p qu r s t v w y z bl br ch cl cr dr fl fr gr pf ph pl pr sch sh sp st str th tr wh".split() + [""] * 12
+    middles = "a e i o u a e i o u ai au ea ee ei ie io oo ou".split()
+    ends = "n r s t l m d ng nd nt st ck ch th ll ly ss sh ff nth rts".split() + [""] * 14
+
+    def word(low: int = 1, high: int = 4) -> str:
+        return "".join(rng.choice(starts) + rng.choice(middles) + rng.choice(ends) for _ in range(rng.randint(low, high)))
 
     secret = (
         lambda: "ghp_" + pick(alphanumeric, 36),
@@ -167,6 +190,15 @@ def example_findings(count: int = 6000, seed: int = 13) -> list[Finding]:
         lambda: pick(alphanumeric + "+/", 32, 64) + rng.choice(("", "=", "==")),
         lambda: "AKIA" + pick(string.ascii_uppercase + digits, 16),
         lambda: pick("0123456789abcdef", 32, 64),
+        # Short keys are the hardest to tell from names, so there are more of them.
+        *[lambda: pick(alphanumeric, 8, 15)] * 5,
+        lambda: pick(alphanumeric, 16, 40),
+        lambda: pick(string.ascii_letters, 16, 40),
+    )
+    password = (
+        lambda: pick(alphanumeric + "!#$%&*+-_.", 6, 20),
+        lambda: word().capitalize().translate(str.maketrans("aeos", "4305")) + pick(digits + "!#", 1, 4),
+        lambda: word() + pick(digits, 0, 4),
     )
     harmless = (
         lambda: pick(digits, 16, 20),
@@ -179,17 +211,37 @@ def example_findings(count: int = 6000, seed: int = 13) -> list[Finding]:
         lambda: rng.choice("=-_.0") * rng.randint(16, 60) + pick(digits, 1),
         lambda: word().capitalize() + word() + word() + pick(digits, 1, 4) + "." + word().capitalize(),
         lambda: word().upper() + "-" + word().upper() + "-" + pick(digits, 3, 8),
+        lambda: ".".join(pick(digits, 1, 3) for _ in range(4)) + rng.choice(("", "", ".")),
+        lambda: "-".join((pick(digits, 3, 4), pick(digits, 2, 4), pick(digits, 2, 4))),
+        lambda: pick(digits, 8, 16) + rng.choice(("", "", ".")),
+        lambda: word(2, 6).upper() + rng.choice(("", ".", "-" + word().upper())),
+        lambda: word() + word().capitalize() + rng.choice(("", word().capitalize())) + rng.choice(("", ".")),
+        lambda: word().capitalize() + "." + word().capitalize(),
+        lambda: word(4, 8) + rng.choice(("", ".", "-" + word())),
+        lambda: word(4, 8).capitalize(),
+        lambda: word() + rng.choice("-_.") + pick(digits, 1, 4) + rng.choice(("", ".", ".pdf", ".jpg", "@mail" + pick(digits, 1) + ".example.com")),
+        lambda: word() + word() + pick(digits, 1, 4),
+        lambda: rng.choice("=-_.") * rng.randint(16, 60),
     )
     out = []
     while len(out) < count:
         is_secret = rng.random() < 0.5
-        value = rng.choice(secret if is_secret else harmless)()
-        if not CANDIDATE.fullmatch(value):
-            continue
+        login = is_secret and rng.random() < 0.2
+        value = rng.choice(password if login else secret if is_secret else harmless)()
         before = " ".join(word() for _ in range(rng.randint(0, 5)))
-        hint = rng.choice(("key ", "Authorization: Bearer ", "credential=", "", "", "")) if is_secret else rng.choice(("see ", "id ", "http://", "", "", ""))
-        before += (" " if before else "") + hint + rng.choice(("", "", '"'))
-        after = " " + " ".join(word() for _ in range(rng.randint(0, 6)))
+        if login:
+            hint = f"{rng.choice(('postgres', 'mysql', 'https', 'ftp', 'redis', 'amqp'))}://{word()}:"
+            after = f"@{word()}{rng.choice(('', '.example.com', ':5432'))}/{word()}"
+        else:
+            hint = rng.choice(("key ", "Authorization: Bearer ", "credential=", "", "", "")) if is_secret else rng.choice(("see ", "id ", "http://", "", "", ""))
+            hint += rng.choice(("", "", '"'))
+            after = rng.choice(("", "", ",", "!!", ")", '"', "$$$", "%%%", "&&&", "###", "***")) + " " + " ".join(word() for _ in range(rng.randint(0, 6)))
+        # Other harmless strings are never scored; secrets all count.
+        if not is_secret and not candidates(value):
+            continue
+        if value.isupper() and not is_secret:
+            before, after = before.upper(), after.upper()
+        before += (" " if before else "") + hint
         out.append(Finding(before + value + after, len(before), len(before) + len(value), is_secret))
     return out
 
@@ -199,8 +251,7 @@ def text_spans(texts: list[str], network: SecretNetwork) -> list[list[tuple[int,
     found, codes, owners = [pattern_spans(text) for text in texts], [], []
     for i, text in enumerate(texts):
         taken = found[i]
-        for match in CANDIDATE.finditer(text):
-            start, end = match.span()
+        for start, end in candidates(text):
             if not any(a < end and start < b for a, _, b in taken):
                 pieces = windows(text, start, end)
                 codes += pieces
