@@ -1,9 +1,9 @@
 """Byte-level BPE: texts to token ids and back.
 
-The distinct words of a block of texts are encoded together. An inverted index
-lists, for every merge, the places where its pair stands; merges are replayed
-in rank order over all words at once, and each only looks again at the
-neighbours of what it changed.
+The distinct new words of a block of texts are encoded together. An inverted
+index lists, for every merge, the places where its pair stands; merges are
+replayed in rank order over all words at once, and each only looks again at the
+neighbours of what it changed. A task remembers the words that it has met.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,33 @@ from twinrows.llm.merges import NEVER, MergeTable, alternate, gather
 from twinrows.llm.tables import read
 
 # The split pattern that belongs to the vocabulary's rank files.
-WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Ranges of letters and of digits that Unicode got after version 16. The vocabulary's own library, which follows 16, takes them for other signs.
+LATER_LETTERS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A
+11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD
+323B0-33479 3D000-3FC3F
+"""
+LATER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
 RUNS = re.compile(r"\s\s")
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 1_000_000
+BLOCK_TOKENS = 500_000
+REMEMBERED_WORDS = 200_000
+
+
+def _word_pattern() -> regex.Pattern:
+    """The split pattern with the letters and digits that the vocabulary's own library knows."""
+    pattern = PATTERN
+    for kind, later in ((r"\p{L}", LATER_LETTERS), (r"\p{N}", LATER_NUMBERS)):
+        ranges = "".join(regex.sub("[0-9A-F]+", lambda code: chr(int(code[0], 16)), later).split())
+        pattern = pattern.replace(kind, f"[{kind}--[{ranges}]]")
+    return regex.compile(pattern, regex.V1)
+
+
+WORDS = _word_pattern()
+# Finds the same words in texts of ASCII characters, and faster.
+ASCII_WORDS = regex.compile(PATTERN)
 
 
 def _numbering() -> defaultdict:
@@ -60,6 +85,10 @@ class Vocabulary:
             tokens[rank] = token
         self.text = np.frombuffer(b"".join(tokens), np.uint8)
         self.starts = np.cumsum([0, *map(len, tokens)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.word_ids, self.word_starts = _numbering(), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each word, as a ragged array: all ids, and where each word's begin (with the end as last entry)."""
@@ -132,23 +161,40 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each text has."""
-        chunks, words = _numbering(), _numbering()
+        if len(self.words) > REMEMBERED_WORDS:
+            self._forget()
+        chunks, words, known = _numbering(), self.words, len(self.words)
         found = [np.fromiter(map(chunks.__getitem__, _chunks(text)), np.int64) for text in texts]
         split, ends = [], [0]
         for chunk in chunks:
             if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
                 split.append(words[chunk])
             else:
-                split.extend(map(words.__getitem__, WORDS.findall(chunk)))
+                split.extend(map(words.__getitem__, (ASCII_WORDS if chunk.isascii() else WORDS).findall(chunk)))
             ends.append(len(split))
-        ids, starts = self.encode_words([word.encode() for word in words])
-        ids, lengths = gather(ids, starts, np.array(split, np.int64))
+        if len(words) > known:
+            ids, starts = self.encode_words([word.encode() for word in islice(words, known, None)])
+            self.word_starts = np.r_[self.word_starts, starts[1:] + len(self.word_ids)]
+            self.word_ids = np.r_[self.word_ids, ids]
+        ids, lengths = gather(self.word_ids, self.word_starts, np.array(split, np.int64))
         starts = np.r_[0, np.cumsum(lengths)][ends]
         ids, lengths = gather(ids, starts, np.concatenate(found))
         sums = np.r_[0, np.cumsum(lengths)]
         ends = np.cumsum([0, *map(len, found)])
         return ids, np.diff(sums[ends])
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for, put together in pieces of ``BLOCK_TOKENS``."""
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        pieces, sizes = [np.zeros(0, np.uint8)], np.zeros(len(ids) + 1, np.int32)
+        for low in range(0, len(ids), BLOCK_TOKENS):
+            text, lengths = gather(self.text, self.starts, ids[low : low + BLOCK_TOKENS])
+            pieces.append(text)
+            sizes[low + 1 : low + 1 + len(lengths)] = lengths
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int32)[np.r_[0, np.cumsum(counts)]]
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(pieces))])
+
 
 @lru_cache(1)
 def _vocabulary(name: str) -> Vocabulary:
@@ -174,13 +220,18 @@ def text_blocks(texts: pa.Array, size: int) -> Iterator[list[str]]:
         yield block
 
 
-def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
+def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(ids, pa.int32()))
+
+
+def encode(documents: DataFrame, ranks_path: str, with_bytes: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (token ids) of every row of ``documents(doc_id, text)``.
 
     ``ranks_path`` names a file of token ranks on the machine that starts the
     job. Special tokens are not recognised: their strings are ordinary text.
     A null or empty text has an empty array. Repeated rows stay; other columns
-    are ignored.
+    are ignored. ``with_bytes`` also decodes the ids again, as ``decode`` does,
+    while the vocabulary is at hand.
     """
     name = _shipped(documents.sparkSession, ranks_path)
 
@@ -189,13 +240,14 @@ def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             first = 0
             for texts in text_blocks(batch.column(1), BLOCK_CHARACTERS):
-                ids, counts = vocabulary.encode(texts)
-                ends = pa.array(np.cumsum([0, *counts]), pa.int32())
-                ids = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), ids], names=["doc_id", "ids"])
+                columns = {"doc_id": batch.column(0).slice(first, len(texts)), "ids": _lists(*vocabulary.encode(texts))}
+                if with_bytes:
+                    columns["bytes"] = vocabulary.decode(columns["ids"])
+                yield pa.RecordBatch.from_pydict(columns)
                 first += len(texts)
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(run, "doc_id long, ids array<int>" + ", bytes binary" * with_bytes)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -205,13 +257,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
         for batch in batches:
-            lists = batch.column(1)
-            ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            text, lengths = gather(vocabulary.text, vocabulary.starts, ids)
-            counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(counts)]].astype(np.int32)
-            decoded = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(text)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], names=["doc_id", "ids", "bytes"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, vocabulary.decode(batch.column(1))], names=["doc_id", "ids", "bytes"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, bytes binary")
 
@@ -233,4 +279,4 @@ def round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None
     the environment variable TOKENIZER_DIR names.
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return digests(decode(encode(read(spark, data_dir, "documents"), path), path))
+    return digests(encode(read(spark, data_dir, "documents"), path, with_bytes=True))

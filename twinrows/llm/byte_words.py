@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 1 << 20
+BLOCK_TEXTS = 500
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
@@ -34,7 +35,7 @@ class Block(NamedTuple):
 
 
 def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The column's texts in blocks of about ``size`` bytes; a longer text has a block of its own. Null counts as empty."""
+    """The column's texts in blocks of about ``size`` bytes and at most ``BLOCK_TEXTS`` texts; a longer text has a block of its own. Null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return
@@ -44,6 +45,7 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     first = 0
     while first < len(column):
         last = max(int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1, first + 1)
+        last = min(last, first + BLOCK_TEXTS)
         yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 

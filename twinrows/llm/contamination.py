@@ -52,13 +52,15 @@ def sketches(items: DataFrame, percent: int) -> DataFrame:
     return items.select("item_id", F.explode(F.slice(F.array_sort("shingles"), F.lit(1), length.cast("int"))).alias("shingle"))
 
 
-def _short_items(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``(doc_id, item_id)`` of documents and the items of fewer words than a shingle that stand in them; both have ``id`` and ``text``."""
+def _short_items(documents: DataFrame, items: DataFrame, least_words: int) -> DataFrame:
+    """``(doc_id, item_id)`` of documents and the items of ``least_words`` or more, but fewer than a shingle's, that stand in them; both have ``id`` and ``text``."""
     spark = documents.sparkSession
     # A text with a single shingle of n words has just n words.
-    each = [_shingled(items, n).where(F.size("shingles") == 1).select(F.lit(n).alias("n"), F.col("id").alias("item_id"), F.col("shingles")[0].alias("shingle")) for n in range(1, SHINGLE_WORDS)]
-    short = stored(reduce(DataFrame.union, each).distinct(), "short-items")
     found = spark.createDataFrame([], "doc_id long, item_id long")
+    if least_words >= SHINGLE_WORDS:
+        return found
+    each = [_shingled(items, n).where(F.size("shingles") == 1).select(F.lit(n).alias("n"), F.col("id").alias("item_id"), F.col("shingles")[0].alias("shingle")) for n in range(least_words, SHINGLE_WORDS)]
+    short = stored(reduce(DataFrame.union, each).distinct(), "short-items")
     for n, count in sorted(short.groupBy("n").count().collect()):
         wanted = short.where(F.col("n") == n)
         wanted = F.broadcast(wanted) if count <= BROADCAST_ROWS else wanted
@@ -67,21 +69,22 @@ def _short_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     return found
 
 
-def contained_items(documents: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
+def contained_items(documents: DataFrame, items: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:
     """Pairs of a document and an item that it contains to ``percent`` or more.
 
     ``documents`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are ignored. Result: ``doc_id``, ``item_id``,
     ``n_shared`` (distinct shingles of the item found in the document) and
     ``containment`` (their share of the item's). An item of fewer than five
-    words is contained where all of them stand in order. Texts that are null or
+    words is contained where all of them stand in order; items of fewer than
+    ``least_words`` (5 at most) are not looked for. Texts that are null or
     without words match nothing, nor do rows without an id. Rows that
     repeat an id and a text count once; if texts differ under one id, a pair
     has the best of them.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id is not null")
     items = items.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")).where("id is not null")
-    short = _short_items(documents, items).select("doc_id", "item_id", F.lit(1).alias("n_shared"), F.lit(1.0).alias("containment"))
+    short = _short_items(documents, items, least_words).select("doc_id", "item_id", F.lit(1).alias("n_shared"), F.lit(1.0).alias("containment"))
     items = _shingled(items)
     items = stored(items.select(F.col("id").alias("item_id"), F.array_distinct("shingles").alias("shingles")).distinct(), "items").where("shingles is not null")
     sketch = stored(sketches(items, percent).distinct(), "item-sketches")

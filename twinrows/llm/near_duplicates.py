@@ -113,8 +113,8 @@ def _least_estimate(similarity: float) -> float:
 def _linked(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     ids = broadcast_if_small(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared"))
-    sets = documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_sets, "id long, shingles array<long>")
-    sets = stored(sets, "shingle-sets")
+    sets = documents.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets, "id long, shingles array<long>")
+    sets = stored(sets.dropDuplicates(["id"]), "shingle-sets")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(common * 100 >= (F.size("set_a") + F.size("set_b") - common) * percent).select("a", "b")
