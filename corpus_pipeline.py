@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinrows.llm import byte_pair_codec, contamination, near_duplicates, quality, secrets
-from twinrows.llm.tables import in_training_part, read, stored
+from twinrows.llm.tables import broadcast_if_small, in_training_part, read, stored
 
 LEAST_QUALITY = 0.5
+LEAST_ITEM_WORDS = 5
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,28 +26,43 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates. Of rows that repeat an id one stays; rows without an id all stay."""
-    groups = near_duplicates.near_duplicates(docs)
-    unique = docs.where("doc_id is not null").join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return unique.select(docs.columns).union(docs.where("doc_id is null"))
+    """The first document of each group of near duplicates.
+
+    A row that repeats an id and its text goes. Rows that share an id but not
+    the text can't be told apart by id, so they all stay, as do rows without an id.
+    """
+    text = F.xxhash64("text")
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), (F.min(text) != F.max(text)).alias("differ"))
+    repeated = stored(ids.where("n > 1"), "repeated-ids")
+    unclear, repeated = broadcast_if_small(repeated.where("differ").select("doc_id")), broadcast_if_small(repeated.select("doc_id"))
+    groups = near_duplicates.near_duplicates(docs.join(unclear, "doc_id", "left_anti"))
+    kept = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    )
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no item of the ``benchmark`` table."""
-    found = contamination.contained_items(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    """Documents that contain no item of the ``benchmark`` table.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words are not looked for: a
+    question's one-word answer also stands in many clean documents. Rows with
+    a null text or id stay; rows that repeat an id share its fate.
+    """
+    found = contamination.contained_items(docs, read(spark, sf_dir, "benchmark"), least_words=LEAST_ITEM_WORDS).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of every secret and ``n_chars`` to match."""
+    """All rows, repeated ones too, with a mark in place of every secret and ``n_chars`` to match. Null texts stay null."""
     hidden = docs.withColumn("text", secrets.hider()(F.col("text")))
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with their number and a digest of the text that they decode to."""
+    """Token ids of every row, with their number and a digest of the text that they decode to. A null text has no tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = byte_pair_codec.decode(byte_pair_codec.encode(docs, path), path)
+    decoded = byte_pair_codec.encode(docs, path, with_bytes=True)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("bytes", 256).alias("text_sha256"))
 
 
