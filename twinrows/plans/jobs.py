@@ -347,6 +347,15 @@ def synthesize_transactions(spark: SparkSession, data_dir: str, n: int = 50_000,
     return run_synthesis(spark, real_table(spark, data_dir), n=n, seed=seed, out_dir=out_dir or scratch_path(spark, "synthesis")).sample
 
 
+def synthesize_any_table(
+    spark: SparkSession, data_dir: str, table: str = "lineitem", keys: tuple = ("l_orderkey", "l_partkey", "l_suppkey"), n: int = 5000, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """n synthetic rows of any table in the folder, by default of order lines; keys are left out."""
+    from twinrows.plans.pipelines import synthesize_table
+
+    return synthesize_table(spark, read_table(spark, table_path(data_dir, table)), n, keys, seed=seed)
+
+
 def incremental_sampling(spark: SparkSession, data_dir: str, n: int = 50_000, batch_rows: int = 10_000, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
     """Write an n-row sample in committed batches that a rerun resumes; returns the folder's rows."""
     from twinrows.plans.pipelines import sample_in_batches, saved_synthesizer

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from twinrows.operators import profile as P
 from twinrows.operators import quality as Q
 from twinrows.operators import split as SP
 from twinrows.operators.synthesizer import CopulaSynthesizer
+from twinrows.operators.typed_tables import TableSynthesizer
 from twinrows.schemas import LABEL, SAMPLE, SHARED_COLUMNS, with_field
 from twinrows.sources import read_csv_table, read_table, write_csv_table, write_table
 
@@ -36,7 +38,7 @@ class SynthesisResult:
     metadata: DataFrame
     sample_profile: DataFrame
     preview: DataFrame
-    model: CopulaSynthesizer
+    model: TableSynthesizer
 
 
 def label_override(spark: SparkSession, label: str = LABEL) -> DataFrame:
@@ -59,12 +61,9 @@ def run_synthesis(spark: SparkSession, real: DataFrame, n: int = 50_000, seed: i
     class_profile = P.class_distribution(cleaned)
     imbalance = P.imbalance_summary(cleaned)
     metadata = M.detect_metadata(cleaned.select(*[col(c) for c in SHARED_COLUMNS]), label_override(spark))
-    types = M.column_types(metadata)
-    if types.get(LABEL) != "categorical":
-        raise ValueError("the label column must be categorical")
-    model = CopulaSynthesizer(seed=seed).fit(fit_rows)
+    model = TableSynthesizer(label=LABEL, seed=seed).fit(fit_rows.select(*[col(c) for c in SHARED_COLUMNS]))
     model.save(spark, f"{out_dir}/model")
-    CopulaSynthesizer.load(spark, f"{out_dir}/model")
+    model = TableSynthesizer.load(spark, f"{out_dir}/model")
     write_table(model.sample(spark, n), f"{out_dir}/synthetic")
     sample = read_table(spark, f"{out_dir}/synthetic", SAMPLE)
     result = SynthesisResult(sample, class_profile, imbalance, metadata, P.class_distribution(sample), P.preview(sample, "synth_id", 5), model)
@@ -106,6 +105,11 @@ def sample_in_batches(spark: SparkSession, model: CopulaSynthesizer, n: int, out
     return read_table(spark, f"{base}/rows", with_field(SAMPLE, "batch", "long")).drop("batch")
 
 
+def synthesize_table(spark: SparkSession, df: DataFrame, n: int, keys: Sequence[str] = (), label: str | None = None, seed: int = 42) -> DataFrame:
+    """n synthetic rows with the columns and types of ``df``, its keys left out; every column is modelled by its detected type."""
+    return TableSynthesizer(keys=keys, label=label, seed=seed).fit(df).sample(spark, n)
+
+
 def saved_synthesizer(spark: SparkSession, path: str, real: DataFrame, seed: int) -> CopulaSynthesizer:
     """The model saved at ``path``; fitted on the real rows and saved there if there is none yet."""
     try:
