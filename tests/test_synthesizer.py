@@ -175,3 +175,38 @@ def test_a_restart_samples_from_the_saved_model(spark, real, sf0001, tmp_path):
     assert rows.exceptAll(whole).count() == 0 and rows.count() == 300
     with pytest.raises(ValueError):
         saved_synthesizer(spark, f"{out}/model", real, 7)
+
+
+def test_any_predicate_that_a_real_row_meets_gives_all_rows(spark, sf001):
+    real = jobs.real_table(spark, sf001)
+    model = jobs.fitted_synthesizer(spark, sf001)
+    rare = real.where("Class = 1 and V1 is not null and not isnan(V1)").orderBy("txn_id").first()
+    predicates = [
+        (f"V1 = {rare.V1!r}D", 1),
+        (f"V1 = {rare.V1!r}D", None),
+        ("V3 > 1 and entry_mode = 'chip' and Amount between 5 and 20", None),
+        ("(V5 is null or V5 > 0) and Amount > 1", 0),
+        ("entry_mode is null or Class is null", None),
+        ("Class = 1 and V10 + V11 * Amount < 0", None),
+        ("1 = 1", 0),
+    ]
+    for predicate, label in predicates:
+        made = model.sample_where(real, predicate, 300, label).cache()
+        ids = made.agg(F.count("*"), F.countDistinct("synth_id"), F.min("synth_id"), F.max("synth_id")).first()
+        assert tuple(ids) == (300, 300, 0, 299) and made.where(predicate).count() == 300, predicate
+        assert label is None or made.where(F.col("Class") == label).count() == 300
+        again = model.sample_where(real.repartition(5), predicate, 300, label)
+        assert made.exceptAll(again).isEmpty()
+        made.unpersist()
+    with pytest.raises(ValueError, match="no real row"):
+        model.sample_where(real, "V1 = 1e9", 5)
+
+
+def test_columns_beside_the_predicate_follow_it(spark, sf001):
+    """V7 follows V3: rows with a high V3 must have a V7 as real ones with a high V3 have."""
+    real = jobs.real_table(spark, sf001)
+    made = jobs.fitted_synthesizer(spark, sf001).sample_where(real, "V3 > 1.5", 2000, 0)
+    wanted = real.where("V3 > 1.5 and Class = 0 and not isnan(V3) and not isnan(V7)").agg(F.median("V7"), F.median("V3")).first()
+    found = made.where("not isnan(V7)").agg(F.median("V7"), F.median("V3")).first()
+    spread = real.where("not isnan(V7)").agg(F.stddev("V7")).first()[0]
+    assert abs(found[0] - wanted[0]) < 0.2 * spread and abs(found[1] - wanted[1]) < 0.05

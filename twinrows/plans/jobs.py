@@ -308,22 +308,10 @@ def rebalance_training(spark: SparkSession, data_dir: str, ratio: float = 1.0, s
     return real_rows.unionByName(synth)
 
 
-def scenario_acceptance(real: DataFrame, predicate, label: int | None) -> tuple[int, float]:
-    """Real rows of the label that satisfy the predicate, and their share of the label's rows."""
-    cond = F.expr(predicate) if isinstance(predicate, str) else predicate
-    lab = (col(LABEL) == F.lit(label)) if label is not None else col(LABEL).isNotNull()
-    row = clean_missing(real).agg(F.count_if(lab & cond).alias("hit"), F.count_if(lab).alias("all")).collect()[0]
-    return int(row["hit"]), (row["hit"] / row["all"]) if row["all"] else 0.0
-
-
 def sample_scenario(spark: SparkSession, data_dir: str, predicate: str = "Amount >= 1000", n: int = 500, label: int | None = 1, seed: int = DEFAULT_SEED) -> DataFrame:
     """n synthetic rows satisfying the predicate (and of the label, if set); raises if no real row does."""
     real = real_table(spark, data_dir)
-    hits, share = scenario_acceptance(real, predicate, label)
-    if hits == 0:
-        raise ValueError(f"no real row of class {label!r} satisfies {predicate!r}")
-    model = CopulaSynthesizer(seed=seed).fit(real)
-    return model.sample_where(spark, predicate, n, label, acceptance=share)
+    return CopulaSynthesizer(seed=seed).fit(real).sample_where(real, predicate, n, label)
 
 
 def save_and_load_model(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = DEFAULT_SEED, model_dir: str | None = None) -> DataFrame:

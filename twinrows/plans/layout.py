@@ -30,14 +30,15 @@ def value_bin(value: Column) -> Column:
     return F.when(value == 0, F.lit(0)).otherwise(F.signum(value).cast("long") * size)
 
 
-def numbered(df: DataFrame, order_col: str, block: Column) -> DataFrame:
-    """Add ``_rank``, the row's place (from 1) in the order of ``order_col``.
+def numbered(df: DataFrame, order_col: str, block: Column, weight: Column | None = None) -> DataFrame:
+    """Add ``_rank``, the row's place (from 1) in the order of ``order_col``; with a ``weight``, the sum of weights up to the row.
 
     ``block`` must never fall as ``order_col`` rises. Rows are sorted within
     their block only; the rows of the blocks before are added as a sum.
     """
-    blocks = df.withColumn("_block", block)
+    weight = F.lit(1) if weight is None else weight
+    blocks = df.withColumn("_block", block).withColumn("_weight", weight.cast("long"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.groupBy("_block").agg(F.count("*").alias("_n")).select("_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("_block").orderBy(order_col)) + F.col("_before")
-    return blocks.join(offsets, "_block").withColumn("_rank", place).drop("_block", "_before")
+    offsets = blocks.groupBy("_block").agg(F.sum("_weight").alias("_n")).select("_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return blocks.join(offsets, "_block").withColumn("_rank", F.sum("_weight").over(so_far) + F.col("_before")).drop("_block", "_weight", "_before")
