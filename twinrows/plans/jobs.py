@@ -20,13 +20,13 @@ from twinrows.operators import metadata as M
 from twinrows.operators import profile as P
 from twinrows.operators import quality as Q
 from twinrows.operators import split as SP
-from twinrows.operators import detection, thresholds
+from twinrows.operators import detection, privacy, thresholds
 from twinrows.operators import validity as V
 from twinrows.operators.categories import fit_categories as _fit_categories
 from twinrows.operators.modes import fit_modes as _fit_modes
 from twinrows.operators.modes import normalize_by_mode as _normalize_by_mode
 from twinrows.operators.synthesizer import CopulaSynthesizer
-from twinrows.schemas import CARD_TXN, LABEL, SAMPLE, SHARED_COLUMNS, SYNTH_TXN, with_field
+from twinrows.schemas import CARD_TXN, CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS, SAMPLE, SHARED_COLUMNS, SYNTH_TXN, with_field
 from twinrows.session import scratch_path
 from twinrows.sources import load_table, read_csv_table, read_table, table_path, table_shape, write_csv_table
 
@@ -228,6 +228,11 @@ def validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.validity_report(real_table(spark, data_dir), load_table(spark, data_dir, "synth_txn"))
 
 
+def privacy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: rows that copy a real transaction, and how near the others come to one."""
+    return privacy.privacy_audit(real_table(spark, data_dir), load_table(spark, data_dir, "synth_txn"), NUMERIC_COLUMNS, CATEGORICAL_COLUMNS)
+
+
 def detection_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a classifier tells each run's rows from real ones; 1 means not at all."""
     return detection.detection_score(real_table(spark, data_dir), load_table(spark, data_dir, "synth_txn"))
