@@ -20,6 +20,8 @@ from twinrows.llm.tables import read, stored
 SHARD_ROWS, QUERY_ROWS = 8192, 8192
 LEAF = 256
 REACH = 0.6
+# Vectors whose components agree to so many digits, as shares of the largest, have the same direction.
+DIRECTION_DIGITS = 12
 
 
 class VantagePointTree:
@@ -92,15 +94,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, reach: float = R
     length. Rows that repeat an id and a vector count once. With fewer than
     ``k`` candidates all are returned; an empty table gives an empty result.
 
-    Equal vectors are searched as one. Of their ids the ``k + 1`` smallest are
-    kept: no query can return another one.
+    Vectors of one direction, whatever their length, are searched as one and
+    have one score. Of their ids the ``k + 1`` smallest are kept: no query can
+    return another one.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     size = vectors.count()
     shards, blocks = max(1, math.ceil(size / SHARD_ROWS)), max(1, math.ceil(queries.count() / QUERY_ROWS))
-    copies = Window.partitionBy("embedding").orderBy("vec_id")
-    distinct = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    distinct = distinct.groupBy("embedding").agg(F.collect_list("vec_id").alias("ids"))
+    longest = F.array_max(F.transform("embedding", F.abs))
+    directed = vectors.withColumn("longest", longest).withColumn("direction", F.transform("embedding", lambda x: F.round(x / F.col("longest"), DIRECTION_DIGITS)))
+    copies = Window.partitionBy("direction").orderBy("vec_id")
+    distinct = directed.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    distinct = distinct.groupBy("direction").agg(F.min_by("embedding", "vec_id").alias("embedding"), F.collect_list("vec_id").alias("ids")).drop("direction")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     trees = distinct.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")).withColumn("block", each(blocks))
     asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("shard", each(shards))
