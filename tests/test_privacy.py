@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from twinrows.operators import privacy
@@ -51,3 +52,17 @@ def test_audit_equals_brute_force(spark, monkeypatch, first_draw):
         assert found[run][2:] == pytest.approx(wanted[2:], rel=0.05)
     nothing = privacy.privacy_audit(table.limit(0), table, NUMBERS, NAMES).collect()
     assert [tuple(r)[2:] for r in nothing] == [(0, None, None)] * 3
+
+
+def test_few_rows_are_compared_in_full_and_none_that_is_nearer_is_missed():
+    rng = np.random.default_rng(3)
+    made, real = rng.normal(0.5, 0.02, (50, 30)), rng.normal(0.5, 0.02, (4000, 30))
+    real[:5, 3] = privacy.MISSING
+    sums = np.minimum(np.abs(made[:, None] - real[None]), 1).sum(2)
+    room = np.sort(sums, 1)[:, 20]
+    compared = privacy._maybe_nearer(made[:, : privacy.LEADING], real[:, : privacy.LEADING], room)
+    assert compared[sums < room[:, None]].all()
+    assert compared.mean() < 0.1
+    best = np.full(len(made), np.inf)
+    privacy._improve(best, np.c_[made, np.zeros(50)], np.c_[real, np.zeros(4000)], 30)
+    assert best == pytest.approx(sums.min(1))
