@@ -112,3 +112,12 @@ def test_holdout_keeps_test_rows_from_the_model(spark, sf0001, tmp_path):
     alone = CopulaSynthesizer(seed=42).fit(train).sample(spark, 600)
     written = spark.read.parquet(f"{out}/synthetic")
     assert written.count() == 600 and alone.exceptAll(written.select(alone.columns)).count() == 0
+
+
+def test_boosting_reads_equal_parts_one_for_each_core(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    uneven = spark.range(0, 4000, 1, 1).union(spark.range(0, 40, 1, 39))
+    parts = [len(rows) for rows in C._evenly_spread(uneven).rdd.glom().collect()]
+    assert len(parts) == cores and sum(parts) == 4040 and max(parts) - min(parts) <= 40
+    monkeypatch.setattr(C, "PART_ROWS", 500)
+    assert C._evenly_spread(uneven).rdd.getNumPartitions() * 500 >= 4040

@@ -12,6 +12,7 @@ gives 0, as is usual for classification reports.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,6 +29,8 @@ from twinrows.schemas import LABEL, NUMERIC_COLUMNS
 
 # Boosted-tree settings of the utility check.
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "lossType": "logistic", "seed": 42, "maxBins": 32}
+# Most training rows in one part.
+PART_ROWS = 2_000_000
 REAL_MODEL = "trained_on_real"
 SYNTHETIC_MODEL = "trained_on_synthetic"
 
@@ -62,9 +65,21 @@ def train_classifier(
         # A sum carries no category metadata, so the trees split ranks like any number, however many there are.
         SQLTransformer(statement="SELECT *, _cat_idx + 0D AS _cat_rank FROM __THIS__"),
         VectorAssembler(inputCols=imputed + ["_cat_rank"], outputCol="_features", handleInvalid="keep"),
-        GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_w", **(params or GBT_PARAMS)),
     ]
-    return Pipeline(stages=stages).fit(data)
+    prepared = Pipeline(stages=stages).fit(data)
+    points = _evenly_spread(prepared.transform(data).select("_features", "_label", "_w"))
+    trees = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_w", **(params or GBT_PARAMS)).fit(points)
+    return PipelineModel([*prepared.stages, trees])
+
+
+def _evenly_spread(rows: DataFrame) -> DataFrame:
+    """The rows in equal parts, one for each core unless that makes them large.
+
+    Boosting passes over its rows hundreds of times, and every pass waits for its
+    largest part and pays for each small one.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * max(1, math.ceil(rows.count() / (cores * PART_ROWS))))
 
 
 def predict(model: PipelineModel, rows: DataFrame, key: str = "txn_id", label: str = LABEL, numeric: Sequence[str] = tuple(NUMERIC_COLUMNS), category: str = "entry_mode") -> DataFrame:
