@@ -1,6 +1,7 @@
 """Laws of the classifier jobs, request serving and the comparison outputs."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from twinrows.operators import classify as C
 from twinrows.operators import split as SP
 from twinrows.operators.synthesizer import CopulaSynthesizer
-from twinrows.plans import jobs
+from twinrows.plans import jobs, pipelines
 from twinrows.plans.pipelines import run_comparison, serve_sample_requests
 from twinrows.sources import load_table
 
@@ -121,3 +122,33 @@ def test_boosting_reads_equal_parts_one_for_each_core(spark, monkeypatch):
     assert len(parts) == cores and sum(parts) == 4040 and max(parts) - min(parts) <= 40
     monkeypatch.setattr(C, "PART_ROWS", 500)
     assert C._evenly_spread(uneven).rdd.getNumPartitions() * 500 >= 4040
+
+
+def test_holdout_fits_on_rows_that_are_kept(spark, sf0001, tmp_path, monkeypatch):
+    seen = []
+
+    def stop(spark, path, rows, seed):
+        seen.append(rows._jdf.queryExecution().withCachedData().toString())
+        raise InterruptedError
+
+    monkeypatch.setattr(pipelines, "saved_synthesizer", stop)
+    with pytest.raises(InterruptedError):
+        jobs.holdout_synthesis(spark, sf0001, n=10, out_dir=str(tmp_path))
+    assert "InMemoryRelation" in seen[0]
+
+
+def test_classifiers_fitted_together_equal_those_fitted_alone(spark):
+    # Made up for the test: label 1 where exactly one of two numbers is positive, with missing numbers.
+    rng = random.Random(5)
+    rows = [(x := rng.uniform(-1, 1), y := rng.uniform(-1, 1), "a", int((x > 0) != (y > 0))) for _ in range(3000)]
+    table = spark.createDataFrame([*rows, (None, float("nan"), None, 1)], "x double, y double, entry_mode string, Class int").repartition(5).cache()
+    few = {"numeric": ["x", "y"], "params": {"maxIter": 12, "maxDepth": 3, "stepSize": 0.3}}
+    swapped = table.withColumn("Class", 1 - F.col("Class"))
+    both = C.fit_many({"as is": table, "swapped": swapped, "one class": table.where("Class = 1")}, **few)
+    assert both["one class"] is None
+    alone = C.train_classifier(swapped, **few)
+    for own, other in zip(both["swapped"].trees.trees, alone.trees.trees):
+        assert (own.feature == other.feature).all() and (own.cut == other.cut).all() and (own.leaves == other.leaves).all()
+    for name, rows in (("as is", table), ("swapped", swapped)):
+        found = C.predict(both[name], rows.withColumn("txn_id", F.lit(1)), numeric=["x", "y"])
+        assert found.where("predicted = actual").count() >= 0.95 * 3001

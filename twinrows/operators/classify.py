@@ -1,8 +1,7 @@
 """Fraud classifiers and their metrics: the train-on-synthetic, test-on-real check.
 
-The learner is MLlib's gradient-boosted trees (100 trees, depth 6, step 0.1,
-logistic loss, seed 42), fraud rows weighted by the legitimate-to-fraud ratio
-of the training rows. Missing numbers are imputed with training medians and
+The learner is gradient-boosted trees (100 trees, depth 6, step 0.1, logistic
+loss), fraud rows weighted by the legitimate-to-fraud ratio of the training rows. Missing numbers are imputed with training medians and
 the entry mode becomes its frequency rank, with NULL and unseen values last,
 both fitted on the training rows only.
 
@@ -15,15 +14,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Imputer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinrows.functions.columns import RETENTION_THRESHOLDS, clean_missing, col, grade, ratio_or_zero, safe_ratio
+from twinrows.operators.boosting import BoostedTrees, bin_edges, boost
 from twinrows.operators.split import with_class_weights
 from twinrows.schemas import LABEL, NUMERIC_COLUMNS
 
@@ -35,6 +35,14 @@ REAL_MODEL = "trained_on_real"
 SYNTHETIC_MODEL = "trained_on_synthetic"
 
 
+class Classifier(NamedTuple):
+    """Fitted preparation of the features, their names in the order of training, and the trees."""
+
+    preparation: PipelineModel
+    features: list[str]
+    trees: BoostedTrees
+
+
 def _features(df: DataFrame, numeric: Sequence[str], category: str, label: str) -> DataFrame:
     cleaned = clean_missing(df.select(*[col(c).cast("double").alias(c) for c in numeric], col(category).alias("_cat"), col(label).cast("double").alias("_label")))
     return cleaned
@@ -52,24 +60,33 @@ def train_classifier(
     numeric: Sequence[str] = tuple(NUMERIC_COLUMNS),
     category: str = "entry_mode",
     params: dict | None = None,
-) -> PipelineModel:
-    """Fit the weighted boosted-tree classifier; one-class training data is an error."""
+) -> Classifier:
+    """Fit the weighted boosted-tree classifier; one-class training data is an error.
+
+    Nothing is drawn at random, so a seed among ``params`` changes nothing.
+    """
+    model = fit_many({"": train}, label=label, numeric=numeric, category=category, params=params)[""]
+    if model is None:
+        raise ValueError("training rows hold a single class; a classifier needs both")
+    return model
+
+
+def _prepared(train: DataFrame, label: str, numeric: Sequence[str], category: str, n_bins: int) -> tuple | None:
+    """The fitted preparation, its feature names, the training points and their bin edges; None for rows of a single class."""
     labelled = train.filter(col(label).isNotNull())
     if not has_both_classes(labelled, label):
-        raise ValueError("training rows hold a single class; a classifier needs both")
+        return None
     data = with_class_weights(_features(labelled, numeric, category, label), "_label", "_w")
     imputed = [f"_imp_{i}" for i in range(len(numeric))]
     stages = [
         Imputer(inputCols=list(numeric), outputCols=imputed, strategy="median"),
-        StringIndexer(inputCol="_cat", outputCol="_cat_idx", handleInvalid="keep", stringOrderType="frequencyDesc"),
-        # A sum carries no category metadata, so the trees split ranks like any number, however many there are.
-        SQLTransformer(statement="SELECT *, _cat_idx + 0D AS _cat_rank FROM __THIS__"),
-        VectorAssembler(inputCols=imputed + ["_cat_rank"], outputCol="_features", handleInvalid="keep"),
+        # The trees split ranks like any number, however many there are.
+        StringIndexer(inputCol="_cat", outputCol="_cat_rank", handleInvalid="keep", stringOrderType="frequencyDesc"),
     ]
-    prepared = Pipeline(stages=stages).fit(data)
-    points = _evenly_spread(prepared.transform(data).select("_features", "_label", "_w"))
-    trees = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_w", **(params or GBT_PARAMS)).fit(points)
-    return PipelineModel([*prepared.stages, trees])
+    preparation = Pipeline(stages=stages).fit(data)
+    features = [*imputed, "_cat_rank"]
+    points = preparation.transform(data).select(*features, "_label", "_w")
+    return preparation, features, points, bin_edges(points, features, n_bins)
 
 
 def _evenly_spread(rows: DataFrame) -> DataFrame:
@@ -82,11 +99,12 @@ def _evenly_spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores * max(1, math.ceil(rows.count() / (cores * PART_ROWS))))
 
 
-def predict(model: PipelineModel, rows: DataFrame, key: str = "txn_id", label: str = LABEL, numeric: Sequence[str] = tuple(NUMERIC_COLUMNS), category: str = "entry_mode") -> DataFrame:
+def predict(model: Classifier, rows: DataFrame, key: str = "txn_id", label: str = LABEL, numeric: Sequence[str] = tuple(NUMERIC_COLUMNS), category: str = "entry_mode") -> DataFrame:
     """(key, actual, probability, predicted) with predicted = 1 when the fraud probability is >= 0.5."""
     feats = clean_missing(rows.select(col(key).alias("_key"), *[col(c).cast("double").alias(c) for c in numeric], col(category).alias("_cat"), col(label).alias("_actual")))
-    scored = model.transform(feats)
-    prob = vector_to_array(F.col("probability")).getItem(1)
+    found = model.trees.probability([F.col(c) for c in model.features])
+    scored = model.preparation.transform(feats).withColumn("_prob", found)
+    prob = F.col("_prob")
     return scored.select(
         F.col("_key").alias(key),
         F.col("_actual").cast("int").alias("actual"),
@@ -95,17 +113,26 @@ def predict(model: PipelineModel, rows: DataFrame, key: str = "txn_id", label: s
     )
 
 
-def fit_many(trainings: dict, **kwargs) -> dict:
-    """Fit several classifiers concurrently (Spark runs their jobs side by side); None for rows of a single class."""
+def fit_many(
+    trainings: dict,
+    label: str = LABEL,
+    numeric: Sequence[str] = tuple(NUMERIC_COLUMNS),
+    category: str = "entry_mode",
+    params: dict | None = None,
+) -> dict:
+    """Fit several classifiers in the same passes over their rows; None for rows of a single class."""
     if not trainings:
         return {}
+    settings = GBT_PARAMS | (params or {})
     with ThreadPoolExecutor(max_workers=min(4, len(trainings))) as pool:
-        futures = {name: pool.submit(_fit_or_none, df, kwargs) for name, df in trainings.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
-def _fit_or_none(df: DataFrame, kwargs: dict):
-    return train_classifier(df, **kwargs) if has_both_classes(df, kwargs.get("label", LABEL)) else None
+        prepared = dict(zip(trainings, pool.map(lambda rows: _prepared(rows, label, numeric, category, settings["maxBins"]), trainings.values())))
+    able = {name: found for name, found in prepared.items() if found is not None}
+    models = dict.fromkeys(trainings)
+    if able:
+        points = reduce(DataFrame.union, [found[2].withColumn("_model", F.lit(n)) for n, found in enumerate(able.values())])
+        boosted = boost(_evenly_spread(points), [found[3] for found in able.values()], settings["maxIter"], settings["maxDepth"], settings["stepSize"])
+        models |= {name: Classifier(*found[:2], trees) for (name, found), trees in zip(able.items(), boosted)}
+    return models
 
 
 # ---------------------------------------------------------------- metrics
