@@ -71,6 +71,22 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark, rated):
     assert found[0] == found[1] and all(0 <= s <= 1 for s in found) and found[4] < 0.5 <= found[5]
 
 
+def test_several_learners_share_every_labelled_text(spark, rated, monkeypatch):
+    many = rated.crossJoin(spark.range(10)).select((F.col("doc_id") * 10 + F.col("id")).alias("doc_id"), "text", "lang", "toxic")
+    training, seen, train = many.where("doc_id % 50 >= 10").select("doc_id", "toxic"), [], toxicity._train
+
+    def watched(shares, learners, *rest):
+        seen.append((learners, shares.map(lambda share: len(share.labels)).sum()))
+        return train(shares, learners, *rest)
+
+    monkeypatch.setattr(toxicity, "_train", watched)
+    monkeypatch.setattr(toxicity, "SHARE_TEXTS", 4000)
+    score = toxicity.scorer(spark, toxicity.fit(many, training))
+    assert seen == [(2, 7200)]
+    held = rated.where("doc_id % 5 = 0").select("toxic", score(rated.text).alias("score")).collect()
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in held) / len(held) >= 0.95
+
+
 def test_one_label_only_gives_no_model(spark, rated):
     assert toxicity.fit(rated, rated.where("toxic = 0").select("doc_id", "toxic")) is None
     assert rated.select(toxicity.scorer(spark, None)(rated.text)).first()[0] == 0.0
