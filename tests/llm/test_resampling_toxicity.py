@@ -87,6 +87,22 @@ def test_several_learners_share_every_labelled_text(spark, rated, monkeypatch):
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in held) / len(held) >= 0.95
 
 
+def test_learners_keep_their_texts_in_small_pieces(spark, rated, monkeypatch):
+    labels, seen, train = rated.select("doc_id", "toxic"), [], toxicity._train
+
+    def watched(shares, *rest):
+        seen.extend(shares.map(lambda piece: (len(piece.labels), len(piece.ids))).collect())
+        seen.append([(len(share.labels), len(share.ids), int(share.first[-1])) for share in shares.mapPartitions(toxicity._whole).collect()])
+        return train(shares, *rest)
+
+    monkeypatch.setattr(toxicity, "_train", watched)
+    toxicity.fit(rated, labels)
+    *pieces, whole = seen
+    words = rated.agg(F.sum(F.size(F.split("text", " ")))).first()[0]
+    assert whole == [(900, words, words)] == [(*map(sum, zip(*pieces)), words)]
+    assert len(pieces) > 1 and max(n for _, n in pieces) < 40_000
+
+
 def test_one_label_only_gives_no_model(spark, rated):
     assert toxicity.fit(rated, rated.where("toxic = 0").select("doc_id", "toxic")) is None
     assert rated.select(toxicity.scorer(spark, None)(rated.text)).first()[0] == 0.0

@@ -12,8 +12,11 @@ after every round. Texts of any length are then scored whole.
 from __future__ import annotations
 
 import math
+import pickle
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +33,10 @@ BUCKETS, SIZE = 1 << 16, 16
 WIDTHS, FILTERS = (1, 2, 3), 8
 # A learner has about so many texts or bytes of text.
 SHARE_TEXTS, SHARE_BYTES = 4000, 1 << 24
+# Shares are kept and moved in pieces of about so many words, as every large record takes its size in memory several times.
+SHARE_PIECE_WORDS = 1 << 15
+# Most learners that one task serves in a round.
+TASK_LEARNERS = 16
 # All learners together take at least so many steps, and each reads its texts at least so many times; several learners agree after each round.
 STEPS, BATCH, RATE = 600, 64, 0.08
 PASSES, ROUNDS = 4, 20
@@ -152,7 +159,7 @@ class ToxicityModel(NamedTuple):
 
 
 class Share(NamedTuple):
-    """The labelled texts of one learner: their word ids one text after the other, where each text begins, labels (0/1) and numbers of languages (-1: unknown)."""
+    """The labelled texts of one learner, or some neighbouring ones of them: their word ids one text after the other, where each text begins, labels (0/1) and numbers of languages (-1: unknown)."""
 
     number: int
     ids: np.ndarray
@@ -170,6 +177,13 @@ class Share(NamedTuple):
         return np.concatenate([self.ids[:0], *parts]), np.cumsum([0, *map(len, parts)])
 
 
+def _whole(pieces: Iterator[Share]) -> Iterator[Share]:
+    """Each learner's share, put together from its pieces, which follow each other."""
+    for number, own in groupby(pieces, lambda piece: piece.number):
+        _, ids, first, labels, languages = zip(*own)
+        yield Share(number, np.concatenate(ids), np.cumsum(np.concatenate([[0], *map(np.diff, first)])), np.concatenate(labels), np.concatenate(languages))
+
+
 class Progress(NamedTuple):
     """What learners agree on between rounds: embedding, filters and output, and the squared slopes seen for each (one for each word of the embedding)."""
 
@@ -231,10 +245,19 @@ def _sum(a: list[np.ndarray], b: list[np.ndarray]) -> list[np.ndarray]:
     return [x + y for x, y in zip(a, b)]
 
 
-def _changes(shares: Iterator[Share], shared: Broadcast, steps: range, weights: tuple[float, float], seed: int) -> Iterator[list[np.ndarray]]:
+def _packed(arrays: list[np.ndarray]) -> bytes:
+    """Arrays on their way between tasks; most of their rows are zeros."""
+    return zlib.compress(pickle.dumps(arrays), 1)
+
+
+def _unpacked(packed: bytes) -> list[np.ndarray]:
+    return pickle.loads(zlib.decompress(packed))
+
+
+def _changes(pieces: Iterator[Share], shared: Broadcast, steps: range, weights: tuple[float, float], seed: int) -> Iterator[list[np.ndarray]]:
     """Let each share's learner go on from the ``shared`` progress on its own; sum up their changes, and how many learners changed each row of an array."""
     total = None
-    for share in shares:
+    for share in _whole(pieces):
         own = np.flatnonzero(~share.held(seed))
         if not len(own):
             continue
@@ -255,7 +278,7 @@ def _changes(shares: Iterator[Share], shared: Broadcast, steps: range, weights:
 
 
 def _total(parts: RDD, learners: int) -> list[np.ndarray]:
-    return parts.treeReduce(_sum, 1 if min(learners, parts.getNumPartitions()) <= DIRECT_PARTS else 2)
+    return _unpacked(parts.map(_packed).treeReduce(lambda a, b: _packed(_sum(_unpacked(a), _unpacked(b))), 1 if min(learners, parts.getNumPartitions()) <= DIRECT_PARTS else 2))
 
 
 def _train(shares: RDD, learners: int, weights: tuple[float, float], seed: int) -> Progress:
@@ -308,17 +331,23 @@ def _thresholds(counts: dict[tuple[int, int, int], int], languages: int) -> np.n
 
 
 def _gathered(names: list[str]) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Turn the rows of one learner into its share, each document and label once."""
+    """Turn the rows of one learner into the pieces of its share, each document and label once."""
 
     def gather(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "toxic", "text", "lang")])
-        doc, label = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
-        rows = rows.filter(pa.array(np.r_[True, (doc[1:] != doc[:-1]) | (label[1:] != label[:-1])]))
+        order = pc.sort_indices(rows, [(name, "ascending") for name in ("doc_id", "toxic", "text", "lang")])
+        doc, label = rows["doc_id"].take(order).to_numpy(), rows["toxic"].take(order).to_numpy()
+        rows = rows.take(order.filter(pa.array(np.r_[True, (doc[1:] != doc[:-1]) | (label[1:] != label[:-1])])))
         found = [word_ids(block) for chunk in rows["text"].chunks for block in byte_words.blocks(chunk)]
         first = np.cumsum(np.concatenate([[0], *(np.diff(first) for _, first in found)]), dtype=np.int64)
         languages = pc.fill_null(pc.index_in(rows["lang"], pa.array(names, pa.string())), -1)
-        parts = [np.concatenate([ids for ids, _ in found]), first, rows["toxic"].to_numpy(), languages.to_numpy()]
-        return pa.table([pa.array([key[0].as_py()], pa.int64()), *(pa.array([part.tobytes()], pa.binary()) for part in parts)], names=["number", "ids", "first", "labels", "languages"])
+        ids, labels, languages = np.concatenate([ids for ids, _ in found]), rows["toxic"].to_numpy(), languages.to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(first[:-1] // SHARE_PIECE_WORDS)) + 1).tolist(), len(labels)]
+        pieces = []
+        for low, high in zip(cuts, cuts[1:]):
+            parts = ids[first[low] : first[high]], first[low : high + 1] - first[low], labels[low:high], languages[low:high]
+            columns = [pa.array([key[0].as_py()], pa.int32()), *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
+            pieces.append(pa.RecordBatch.from_arrays(columns, names=["number", "ids", "first", "labels", "languages"]))
+        return pa.Table.from_batches(pieces)
 
     return gather
 
@@ -349,11 +378,13 @@ def fit(documents: DataFrame, labels: DataFrame, seed: int = 7) -> ToxicityModel
         return None
     names = sorted({r["lang"] for r in groups} - {None}) or [""]
     learners = math.ceil(max(sum(count) / SHARE_TEXTS, sum(r["bytes"] or 0 for r in groups) / SHARE_BYTES))
-    dealt = texts.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(learners)).alias("number"))
-    packed = dealt.applyInArrow(_gathered(names), "number long, ids binary, first binary, labels binary, languages binary").rdd
     # Every core has equally many learners, as each round waits for the slowest task.
-    parts = min(learners, packed.context.defaultParallelism)
-    shares = packed.map(lambda row: (row["number"], tuple(row))).partitionBy(parts, int).map(lambda pair: _share(*pair[1])).persist(StorageLevel.MEMORY_AND_DISK)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    parts = min(learners, cores * math.ceil(learners / (cores * TASK_LEARNERS)))
+    dealt = texts.withColumn("number", F.pmod(F.xxhash64("doc_id"), F.lit(learners)).cast("int")).repartitionById(parts, "number").groupBy("number")
+    packed = dealt.applyInArrow(_gathered(names), "number int, ids binary, first binary, labels binary, languages binary").rdd
+    # Every round reads the texts once from start to end, which needs no memory for all of them.
+    shares = packed.map(lambda row: _share(*row)).persist(StorageLevel.DISK_ONLY)
 
     def spoken_words(part: Iterator[Share]) -> Iterator[list[np.ndarray]]:
         total = None
@@ -376,7 +407,7 @@ def fit(documents: DataFrame, labels: DataFrame, seed: int = 7) -> ToxicityModel
         raw, spoken = ToxicityModel(*shared.value).read(*share.texts(held))
         return Counter(zip(spoken.tolist(), np.rint(raw / RAW_STEP).astype(int).tolist(), share.labels[held].tolist())).items()
 
-    cuts = _thresholds(shares.flatMap(held_scores).reduceByKey(int.__add__).collectAsMap(), len(names))
+    cuts = _thresholds(shares.mapPartitions(_whole).flatMap(held_scores).reduceByKey(int.__add__).collectAsMap(), len(names))
     shared.destroy()
     shares.unpersist()
     return model._replace(thresholds=cuts)
