@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from twinrows.operators import boosting
 from twinrows.operators import classify as C
 from twinrows.operators import split as SP
 from twinrows.operators.synthesizer import CopulaSynthesizer
@@ -152,3 +153,23 @@ def test_classifiers_fitted_together_equal_those_fitted_alone(spark):
     for name, rows in (("as is", table), ("swapped", swapped)):
         found = C.predict(both[name], rows.withColumn("txn_id", F.lit(1)), numeric=["x", "y"])
         assert found.where("predicted = actual").count() >= 0.95 * 3001
+
+
+def test_below_the_root_only_the_smaller_sides_are_added_up(spark, monkeypatch):
+    # Made up for the test: one row in ten has label 1, mostly those with a large x.
+    rng = random.Random(6)
+    rows = [(x := rng.random(), rng.random(), "a", int(x + rng.gauss(0, 0.05) > 0.9)) for _ in range(4000)]
+    table = spark.createDataFrame(rows, "x double, y double, entry_mode string, Class int")
+    added, sums = [], boosting._sums
+
+    def watched(blocks, trees, smaller, depth, n_bins):
+        found = sums(blocks, trees, smaller, depth, n_bins)
+        added.append((depth, found[0][2, :, 0].sum()))
+        return found
+
+    monkeypatch.setattr(boosting, "_sums", watched)
+    model = C.train_classifier(table, numeric=["x", "y"], params={"maxIter": 2, "maxDepth": 4})
+    assert [depth for depth, _ in added] == [0, 1, 2, 3] * 2
+    assert all(n == 4000 if depth == 0 else 0 < n <= 2000 for depth, n in added)
+    found = C.predict(model, table.withColumn("txn_id", F.lit(1)), numeric=["x", "y"])
+    assert found.where("predicted = actual").count() >= 0.9 * 4000

@@ -4,7 +4,8 @@ Every number is replaced by its bin, so a row takes a byte for each feature. A
 level of a tree costs one pass, which serves all models that are fitted together:
 each task adds up the slopes and curvatures of its rows' logistic loss by node,
 feature and bin, and the best splits follow from the sums. These are sums of whole
-numbers, so they do not depend on how the rows are dealt to tasks.
+numbers, so they do not depend on how the rows are dealt to tasks. Of a split node's
+two sides only the one with fewer rows is added up; the other is what is left.
 """
 
 from __future__ import annotations
@@ -117,29 +118,35 @@ def _added(a: dict[int, np.ndarray], b: dict[int, np.ndarray]) -> dict[int, np.n
     return {model: a[model] + b[model] if model in a and model in b else a.get(model, b.get(model)) for model in a | b}
 
 
-def _sums(blocks: RDD, growing: list[Tree], depth: int, n_bins: int) -> dict[int, np.ndarray]:
-    """Slope and curvature of each model's loss by node of a level, feature and bin."""
+def _sums(blocks: RDD, growing: list[Tree], smaller: list[np.ndarray], depth: int, n_bins: int) -> dict[int, np.ndarray]:
+    """Slope and curvature of each model's loss and number of rows, by node, feature and bin; below the root, of each split node's ``smaller`` side."""
+    nodes = max(1, 1 << depth >> 1)
 
     def add_up(part: Iterator[Block]) -> Iterator[dict[int, np.ndarray]]:
         total: dict[int, np.ndarray] = {}
         for model, bins, label, weight, score in part:
+            place = _nodes(bins, growing[model], depth)
+            if depth:
+                rows = np.flatnonzero(smaller[model][place])
+                place, bins, label, weight, score = place[rows] >> 1, bins.take(rows, 1), label[rows], weight[rows], score[rows]
             guess = 1 / (1 + np.exp(-score))
             slope, curvature = np.rint((guess - label) * weight / UNIT), np.rint(guess * (1 - guess) * weight / UNIT)
-            first = _nodes(bins, growing[model], depth) * n_bins
-            size = n_bins << depth
-            found = np.empty((2, len(bins), size))
+            first = place * n_bins
+            size = n_bins * nodes
+            found = np.empty((3, len(bins), size))
             for f, line in enumerate(bins):
                 cell = first + line
-                found[0, f], found[1, f] = np.bincount(cell, slope, size), np.bincount(cell, curvature, size)
+                found[:, f] = np.bincount(cell, slope, size), np.bincount(cell, curvature, size), np.bincount(cell, minlength=size)
             total = _added(total, {model: found})
         yield total
 
     total = blocks.mapPartitions(add_up).treeReduce(_added, 1 if blocks.getNumPartitions() <= DIRECT_PARTS else 2)
-    return {model: sums.reshape(2, -1, 1 << depth, n_bins).transpose(0, 2, 1, 3) * UNIT for model, sums in total.items()}
+    units = np.array([UNIT, UNIT, 1]).reshape(3, 1, 1, 1)
+    return {model: sums.reshape(3, -1, nodes, n_bins).transpose(0, 2, 1, 3) * units for model, sums in total.items()}
 
 
 def _split(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The feature and bin that split each node best, and the (slope, curvature) of both sides; a node that gains nothing keeps its rows on the left."""
+    """The feature and bin that split each node best, and the (slope, curvature, rows) of both sides; a node that gains nothing keeps its rows on the left."""
     left = sums.cumsum(-1)
     whole = left[..., -1:]
     right = whole - left
@@ -155,11 +162,17 @@ def _split(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _grown(blocks: RDD, models: int, depth: int, n_bins: int, step: float) -> list[Tree]:
     """The next tree of every model."""
     trees = [Tree(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(1))] * models
+    above, smaller = [np.zeros(0)] * models, [np.zeros(0, bool)] * models
     for level in range(depth):
-        for model, sums in _sums(blocks, trees, level, n_bins).items():
-            feature, cut, (slope, curvature) = _split(sums)
+        for model, sums in _sums(blocks, trees, smaller, level, n_bins).items():
+            if level:
+                left = np.where(smaller[model][::2, None, None], sums, above[model] - sums)
+                sums = np.stack([left, above[model] - left], 2).reshape(3, -1, *sums.shape[2:])
+            feature, cut, (slope, curvature, rows) = _split(sums)
             leaves = -step * slope.ravel() / (curvature.ravel() + SHRINKAGE)
             trees[model] = Tree(np.r_[trees[model].feature, feature], np.r_[trees[model].cut, cut], leaves)
+            fewer = rows[:, 0] < rows[:, 1]
+            above[model], smaller[model] = sums, np.stack([fewer, ~fewer], 1).ravel()
     return trees
 
 
